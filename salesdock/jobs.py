@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesdock.operators import keyed, sampling, surrogate
-from salesdock.plans import changes, dimensions, estimates, ingest, quality, reports
+from salesdock.plans import changes, dimensions, estimates, history, ingest, quality, reports
 from salesdock.plans.views import WarehouseViews
 from salesdock.sources import text_drop
 from salesdock.sources.feeds import Feeds
@@ -329,3 +329,29 @@ def approx_segment_customers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The most ordered products of the raw orders."""
     return estimates.top_products(views(spark, folder).raw_orders)
+
+
+# Customer history (type 2).
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    v = views(spark, folder)
+    return history.customer_history(v.dim_customers, history.clean_changes(v.feeds.customer_updates, v.dim_customers))
+
+
+def dim_customers_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer versions after applying the customer change feed."""
+    return _history(spark, folder)
+
+
+def fct_orders_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fact with the customer version valid on its order date."""
+    return history.point_in_time(views(spark, folder).fct_orders, _history(spark, folder))
+
+
+def customer_snapshot_as_of(spark: SparkSession, folder: str, day: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Every customer's details as they stood on a given day."""
+    return history.snapshot_as_of(_history(spark, folder), day)
+
+
+def scd2_version_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlaps, gaps and wrong current flags in the customer history."""
+    return history.version_checks(_history(spark, folder))

@@ -37,26 +37,30 @@ def upsert(
     New keys are inserted with the batch values; matched keys take the batch
     values of ``update_columns`` (all attributes by default), NULLs included,
     and keep their stored values elsewhere; unmatched stored rows stay as they
-    are.  The choice is made by a presence marker, not ``coalesce``, so a NULL
-    in the batch overwrites a stored value.
+    are.  Keys match NULL-safely, so a NULL key part (a NULL city) is a key
+    value of its own.  The choice is made by a presence marker, not
+    ``coalesce``, so a NULL in the batch overwrites a stored value.
     """
     key = list(key)
-    target_cols = [c for c in target.columns]
-    attrs = [c for c in target_cols if c not in key]
-    update = list(update_columns) if update_columns is not None else [c for c in attrs if c in batch.columns]
+    attrs = [c for c in target.columns if c not in key]
     insert_columns = list(insert_columns) if insert_columns is not None else [c for c in attrs if c in batch.columns]
-    t = target.select(*key, *[F.col(c).alias(f"_t_{c}") for c in attrs], F.lit(True).alias("_in_t"))
-    b = batch.select(*key, *[F.col(c).alias(f"_b_{c}") for c in insert_columns], F.lit(True).alias("_in_b"))
-    joined = t.join(b, key, "full_outer")
+    update = list(update_columns) if update_columns is not None else list(insert_columns)
+    t = target.select(*[F.col(c).alias(f"_tk_{c}") for c in key],
+                      *[F.col(c).alias(f"_t_{c}") for c in attrs], F.lit(True).alias("_in_t"))
+    b = batch.select(*[F.col(c).alias(f"_bk_{c}") for c in key],
+                     *[F.col(c).alias(f"_b_{c}") for c in insert_columns], F.lit(True).alias("_in_b"))
+    cond = None
+    for c in key:
+        part = F.col(f"_tk_{c}").eqNullSafe(F.col(f"_bk_{c}"))
+        cond = part if cond is None else cond & part
+    joined = t.join(b, cond, "full_outer")
     in_t = F.col("_in_t").isNotNull()
     in_b = F.col("_in_b").isNotNull()
+    keys_out = [F.when(in_t, F.col(f"_tk_{c}")).otherwise(F.col(f"_bk_{c}")).alias(c) for c in key]
     out = []
     for c in attrs:
         tv = F.col(f"_t_{c}")
         bv = F.col(f"_b_{c}") if c in insert_columns else F.lit(None).cast(target.schema[c].dataType)
-        if c in update:
-            v = F.when(in_b, bv).otherwise(tv)
-        else:
-            v = F.when(in_t, tv).otherwise(bv)
+        v = F.when(in_b, bv).otherwise(tv) if c in update else F.when(in_t, tv).otherwise(bv)
         out.append(v.cast(target.schema[c].dataType).alias(c))
-    return joined.select(*key, *out)
+    return joined.select(*keys_out, *out)

@@ -13,10 +13,15 @@ FACT_COLUMNS = (
 )
 
 
-def _linkable(link_from: Column, order_date: Column) -> Column:
-    """A parent row links orders dated on or after ``link_from``; a NULL
-    ``link_from`` (a row stored before this run) links any order."""
-    return link_from.isNull() | (link_from <= order_date)
+def _linkable(link_from: Column, order_date: Column, linked_through=None) -> Column:
+    """A parent row created on ``link_from`` links orders dated on or after it.
+
+    ``linked_through`` is the last day the stored warehouse had already run
+    before this run: a rerun of an earlier day also links parents created up
+    to that day, as they are stored by then.
+    """
+    horizon = order_date if linked_through is None else F.greatest(order_date, F.lit(linked_through))
+    return link_from.isNull() | (link_from <= horizon)
 
 
 def link_orders(
@@ -24,6 +29,7 @@ def link_orders(
     customers: DataFrame,
     products: DataFrame,
     calendar: DataFrame,
+    linked_through=None,
 ) -> DataFrame:
     """Link valid staged orders of any status to their dimensions.
 
@@ -46,9 +52,9 @@ def link_orders(
     cal = F.broadcast(calendar.select(F.col("date_id").alias("date_key"), F.col("full_date").alias("order_date")))
     linked = (
         valid.join(cust, "customer_id")
-        .where(_linkable(F.col("_c_from"), F.col("order_date")))
+        .where(_linkable(F.col("_c_from"), F.col("order_date"), linked_through))
         .join(prod, "product_id")
-        .where(_linkable(F.col("_p_from"), F.col("order_date")))
+        .where(_linkable(F.col("_p_from"), F.col("order_date"), linked_through))
         .join(cal, "order_date")
     )
     cost = F.col("cost_price") * F.col("quantity")

@@ -23,7 +23,7 @@ def build_session(master: str | None = None, app_name: str = "salesdock", conf:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(conf or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
