@@ -39,19 +39,22 @@ def _with(schema: T.StructType, *fields) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(n, t, True) for n, t in fields])
 
 
-# Stored layout: schema and partition columns of every table.
+# Stored layout: schema and partition columns of every table.  The large
+# tables (orders, facts, per-product and per-segment marts) are partitioned by
+# day so daily runs read and rewrite only their days; customer and product
+# tables and the one-row-per-day revenue mart are not.
 TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "raw_orders": (schemas.RAW_ORDERS, ["created_date"]),
     "raw_customers": (schemas.RAW_CUSTOMERS, []),
     "raw_products": (schemas.RAW_PRODUCTS, []),
-    "stg_customers": (_with(schemas.STG_CUSTOMERS, ("created_date", T.DateType())), ["created_date"]),
-    "stg_products": (_with(schemas.STG_PRODUCTS, ("created_date", T.DateType())), ["created_date"]),
+    "stg_customers": (_with(schemas.STG_CUSTOMERS, ("created_date", T.DateType())), []),
+    "stg_products": (_with(schemas.STG_PRODUCTS, ("created_date", T.DateType())), []),
     "stg_orders": (schemas.STG_ORDERS, ["order_date"]),
     "dim_date": (schemas.DIM_DATE, []),
     "dim_customers": (schemas.DIM_CUSTOMERS, []),
     "dim_products": (_with(schemas.DIM_PRODUCTS, ("created_date", T.DateType())), []),
     "fct_orders": (schemas.FCT_ORDERS, ["date_key"]),
-    "mart_daily_revenue": (schemas.MART_DAILY_REVENUE, ["report_date"]),
+    "mart_daily_revenue": (schemas.MART_DAILY_REVENUE, []),
     "mart_product_performance": (schemas.MART_PRODUCT_PERFORMANCE, ["report_date"]),
     "mart_customer_segments": (schemas.MART_CUSTOMER_SEGMENTS, ["report_date"]),
     "_ingest_log": (schemas.struct(("table_name", T.StringType()), ("load_id", T.LongType())), []),
@@ -318,7 +321,8 @@ class StoredWarehouse:
         """Recompute the marts of the run days from one pruned read of the facts."""
         linked = self.stored_facts(days)
         daily = marts.daily_revenue(linked, days.frame(self.spark))
-        self.replace("mart_daily_revenue", daily)
+        # One row per calendar day: small enough to rewrite whole.
+        self.replace("mart_daily_revenue", upsert(self.read("mart_daily_revenue"), daily, ["report_date"]))
         measures = ["units_sold", "revenue", "profit", "profit_margin"]
         fresh_p = marts.product_performance(linked)
         stored_p = self.read("mart_product_performance").where(days.contains(F.col("report_date")))

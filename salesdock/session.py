@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,12 +32,17 @@ def build_session(master: str | None = None, app_name: str = "salesdock", conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Stored warehouse tables of the scenario jobs, streaming progress and
-    lineage cuts all live under it, so they survive the loss of an executor.
+    Stored warehouse tables of the run jobs, streaming progress and lineage
+    cuts all live under it, so they survive the loss of an executor.  Only a
+    local-mode session without the setting gets a private folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for warehouse state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for warehouse state")
+        path = tempfile.mkdtemp(prefix="salesdock-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
