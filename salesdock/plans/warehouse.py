@@ -122,7 +122,7 @@ class StoredWarehouse:
         self.root = root.rstrip("/")
         self.stop_at = stop_at
         self.run_id = uuid.uuid4().hex[:12]
-        self.written: dict[str, DataFrame] = {}
+        self.written: dict[str, list] = {}
 
     # Storage.
     def path(self, name: str) -> str:
@@ -338,25 +338,29 @@ class StoredWarehouse:
 
     # Write tracking for per-day load counts.
     def _append_tracked(self, name: str, rows: DataFrame, day_column: str) -> None:
-        rows = rows.persist()
+        """Append rows and note how many were written per day.
+
+        The rows are computed against the table as it was before the write, so
+        they are checkpointed (reliably, in the shared folder) first: a lost
+        executor cannot make them be recomputed against the grown table.  The
+        per-day counts are at most one row per run day.
+        """
+        rows = rows.checkpoint(eager=True)
         self.append(name, rows)
-        self.written.setdefault(name, []).append(rows.groupBy(F.col(day_column).alias("run_date")).count().persist())
-        rows.unpersist()
+        counts = rows.groupBy(F.col(day_column).alias("run_date")).count().collect()
+        self.written.setdefault(name, []).extend((r.run_date, r["count"]) for r in counts)
 
     def _replace_tracked(self, name: str, rows: DataFrame, fresh: DataFrame) -> None:
+        fresh = fresh.checkpoint(eager=True)
         self.replace(name, rows)
-        self.written.setdefault(name, []).append(
-            fresh.groupBy(F.col("report_date").alias("run_date")).count().persist()
-        )
+        counts = fresh.groupBy(F.col("report_date").alias("run_date")).count().collect()
+        self.written.setdefault(name, []).extend((r.run_date, r["count"]) for r in counts)
 
     def write_counts(self) -> DataFrame:
         """Rows written per run day and step during this object's runs."""
-        parts = [df.select("run_date", F.lit(name).alias("step"), F.col("count").alias("rows_written"))
-                 for name, dfs in self.written.items() for df in dfs]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.groupBy("run_date", "step").agg(F.sum("rows_written").alias("rows_written"))
+        rows = [(day, name, n) for name, items in self.written.items() for day, n in items]
+        df = self.spark.createDataFrame(rows, "run_date date, step string, rows_written bigint")
+        return df.groupBy("run_date", "step").agg(F.sum("rows_written").alias("rows_written"))
 
     # Runs.
     def run(
