@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesdock.operators import keyed, sampling, surrogate
-from salesdock.plans import changes, dimensions, estimates, history, ingest, quality, reports
+from salesdock.plans import changes, dimensions, estimates, history, ingest, quality, reports, staging
 from salesdock.plans.views import WarehouseViews
 from salesdock.sources import text_drop
 from salesdock.sources.feeds import Feeds
@@ -192,6 +192,11 @@ def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Data quality.
+def margin_overflows(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged products whose margin percentage overflowed and was stored as NULL."""
+    return staging.margin_overflows(views(spark, folder).raw_products)
+
+
 def validation_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows per table and validation outcome."""
     v = views(spark, folder)

@@ -104,12 +104,13 @@ def stage_products(
 
 
 def margin_overflows(raw_products: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
-    """Staged products whose margin does not fit decimal(5,2) and was stored as NULL."""
+    """Staged products whose margin does not fit decimal(5,2) and was stored as NULL,
+    with the margin they would have had."""
     day = F.to_date("created_at")
     sliced = raw_products.where(in_range(day, start, end))
-    raw_margin = F.round(F.try_divide((F.col("sell_price") - F.col("cost_price")) * F.lit(100), F.col("sell_price")), 2)
-    return sliced.where(F.abs(raw_margin) > F.lit(999.99)).select(
-        "product_id", "cost_price", "sell_price", raw_margin.alias("margin")
+    raw_margin = pct_of(F.col("sell_price") - F.col("cost_price"), F.col("sell_price"))
+    return sliced.where(F.abs(raw_margin) > F.lit(MARGIN_LIMIT).cast("decimal(5,2)")).select(
+        "product_id", "name", "cost_price", "sell_price", raw_margin.cast("decimal(20,2)").alias("margin_pct")
     )
 
 
