@@ -39,7 +39,9 @@ def daily_revenue(facts: DataFrame, days: DataFrame) -> DataFrame:
         F.sum(F.when(completed, F.col("profit"))).alias("total_profit"),
         exact_mean(F.when(completed, F.col("total_amount"))).alias("avg_order_value"),
     )
-    joined = days.select("report_date").join(per_day, "report_date", "left")
+    # At most one aggregate row per day of the facts' date span, so the
+    # per-day table is bounded by the calendar and is broadcast.
+    joined = days.select("report_date").join(F.broadcast(per_day), "report_date", "left")
     counts = ["total_orders", "completed_orders", "cancelled_orders", "pending_orders"]
     out = joined.select(
         "report_date",
