@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesdock import schemas
+from salesdock.functions import normalize_id
 from salesdock.functions.calendar import CALENDAR_END, CALENDAR_START, calendar
 from salesdock.plans import dimensions, facts, ingest, marts, staging
 from salesdock.sources.feeds import Feeds
@@ -55,9 +56,12 @@ class WarehouseViews:
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stage_orders(
-            self.raw_orders, self.raw_customers, self.raw_products, self.start, self.end
-        )
+        # The reference checks need only the set of normalised parent ids: a
+        # distinct over one column, combined map-side, instead of the full
+        # first-delivery selection.
+        customer_ids = self.feeds.customers.select(normalize_id("customer_id").alias("customer_id")).distinct()
+        product_ids = self.feeds.products.select(normalize_id("product_id").alias("product_id")).distinct()
+        return staging.stage_orders(self.raw_orders, customer_ids, product_ids, self.start, self.end)
 
     # Star schema.
     @cached_property
