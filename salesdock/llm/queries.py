@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdock.llm import quality_model, quality_rules
+from salesdock.llm import byte_pairs, exact_topk, quality_model, quality_rules, token_archive
+from salesdock.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +20,19 @@ def _fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to a token archive, each closed by id 2, and report
+    from its files where each one starts, its length and a checksum."""
+    archive = token_archive.write(
+        _table(spark, folder, "documents"), new_work_dir(spark, "tokens"), _tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return archive.read(spark).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document, the base rules on length and repetition, and
     whether the document passes these and the threshold table."""
@@ -36,3 +52,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model.fit(documents, _table(spark, folder, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), quality_model.score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), exact_topk.quantise(F.col("embedding"), 256).alias("vector"))
+    return exact_topk.top_k(vectors, vectors.where(F.col("id") % 50 == 0), 5)
+
+
+def coded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents to token ids and decode them again, with digests of
+    the ids and of the decoded texts."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    codec = byte_pairs.prepare(spark, documents, _tokenizer_file("byte_bpe_50k.json"))
+    coded = documents.select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    return coded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
