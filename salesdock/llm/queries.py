@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdock.llm import byte_pairs, exact_topk, quality_model, quality_rules, token_archive
+from salesdock.llm import backoff_model, byte_pairs, exact_topk, quality_model, quality_rules, token_archive
 from salesdock.session import new_work_dir
 
 
@@ -70,3 +70,12 @@ def coded_texts(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a word model of nine tenths of them,
+    beside that of its single words; ``held_out`` marks the last tenth."""
+    held_out = _fold("doc_id", 10) == 0
+    scored = backoff_model.score(_table(spark, folder, "documents"), learned=~held_out)
+    return scored.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

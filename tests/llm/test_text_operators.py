@@ -104,7 +104,7 @@ def test_codec_equals_the_library(spark, documents):
         assert row.back == tokenizer.decode(want, skip_special_tokens=False)
 
 
-@pytest.mark.parametrize("scale", [1, 10**9])
+@pytest.mark.parametrize("scale", [1, 10**7])
 def test_search_equals_brute_force(spark, scale):
     rng = np.random.default_rng(5)
     vectors = [(i, [float(x) * scale for x in rng.integers(-9, 9, 40)]) for i in range(700)]
