@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdock.llm import backoff_model, byte_pairs, exact_topk, quality_model, quality_rules, token_archive
+from salesdock.llm import backoff_model, byte_pairs, exact_topk, quality_model, quality_rules, similar_sets, token_archive
 from salesdock.session import new_work_dir
 
 
@@ -79,3 +79,9 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = backoff_model.score(_table(spark, folder, "documents"), learned=~held_out)
     return scored.select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that every document belongs to: four-word
+    shingles, a similarity of at least 0.85."""
+    return similar_sets.classes(_table(spark, folder, "documents"), size=4, threshold=85)

@@ -35,3 +35,32 @@ def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))
+
+
+_BLANK = np.zeros(256, bool)
+_BLANK[[9, 10, 11, 12, 13, 32]] = True
+_factors = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def word_codes(text: str | None) -> np.ndarray:
+    """A 64-bit code of each word of a text, with A-Z lower-cased.
+
+    A code is a sum over the bytes of a word, each times a factor of its place,
+    so the words of a text are coded together."""
+    global _factors
+    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
+    if not len(raw):
+        return np.zeros(0, np.uint64)
+    blank = _BLANK[raw]
+    begins = ~blank
+    begins[1:] &= blank[:-1]
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    at = np.arange(len(raw))
+    place = at - np.maximum.accumulate(np.where(begins, at, 0))
+    while place.max() >= len(_factors):
+        _factors = np.concatenate([_factors, mix(_factors + np.uint64(len(_factors))) | np.uint64(1)])
+    parts = (raw + np.uint64(1)) * _factors[place]
+    parts[blank] = 0
+    return mix(np.add.reduceat(parts, starts))
