@@ -252,7 +252,8 @@ def _walk_documents(model):
             sums, singles = automaton.walk(ids)
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "learned": batch["learned"], "path": sums, "singles": singles,
-                "common": [float(automaton.single[x].sum()) for x in ids], "n_tokens": [len(x) for x in ids], "rare": rare,
+                "common": [float(automaton.single[x].sum()) for x in ids], "n_tokens": [len(x) for x in ids],
+                "n_common": [int(automaton.counts[x[x >= 0]].astype(bool).sum()) for x in ids], "rare": rare,
             })
 
     return walk
@@ -270,7 +271,7 @@ def score(documents: DataFrame, learned: Column, doc_id: str = "doc_id", text: s
     automaton = fit(texts.where("learned").select("text"), share)
     walked = texts.mapInPandas(
         _walk_documents(spark.sparkContext.broadcast(automaton)),
-        texts.select("doc_id", "learned").schema.add("path", "double").add("singles", "long").add("common", "double").add("n_tokens", "long").add("rare", ArrayType(LongType())))
+        texts.select("doc_id", "learned").schema.add("path", "double").add("singles", "long").add("common", "double").add("n_tokens", "long").add("n_common", "long").add("rare", ArrayType(LongType())))
     folder = new_work_dir(spark, "walked")
     walked.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     walked = spark.read.parquet(folder)
@@ -289,7 +290,7 @@ def score(documents: DataFrame, learned: Column, doc_id: str = "doc_id", text: s
     rare_sum = F.coalesce("rare_sum", F.lit(0.0))
     return walked.join(parts, "row", "left").select(
         F.col("doc_id").alias(doc_id), "learned", "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("n_common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(automaton.tokens).cast("long").alias("train_tokens"),
         (F.col("common") + rare_sum - normaliser * F.col("n_tokens")).alias("base_score"),
         (F.col("path") + rare_sum - normaliser * F.col("singles")).alias("score"))

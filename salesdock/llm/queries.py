@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdock.llm import backoff_model, byte_pairs, exact_topk, quality_model, quality_rules, similar_sets, token_archive
+from salesdock.llm import (
+    backoff_model,
+    byte_pairs,
+    exact_topk,
+    line_templates,
+    page_text,
+    quality_model,
+    quality_rules,
+    similar_sets,
+    source_mixture,
+    token_archive,
+)
 from salesdock.session import new_work_dir
 
 
@@ -85,3 +96,24 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that every document belongs to: four-word
     shingles, a similarity of at least 0.85."""
     return similar_sets.classes(_table(spark, folder, "documents"), size=4, threshold=85)
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines that recur in other documents."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(documents)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a mixture of the sources holds, and in which order, if no
+    source is repeated more than twice."""
+    documents = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return source_mixture.mix(documents, max_epochs=2.0).drop("text")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages")
+    model = page_text.fit(pages)
+    found = pages.select("page_id", "url", page_text.main_text(model, F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
