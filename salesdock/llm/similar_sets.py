@@ -43,7 +43,7 @@ SHINGLE_WORDS = 4
 THRESHOLD = 85
 LIST_COST = 2.0  # of an entry in an inverted list, which is scanned, to a pair that is only matched
 LARGEST_SMALL = 120
-FIRST_LEADERS, MORE_LEADERS = 2, 12
+FIRST_LEADERS, MORE_LEADERS = 2, 4
 ORDER_BUCKETS = 1 << 20
 HISTOGRAM = 128
 MEMBER_BITS = 1 << 24
@@ -250,6 +250,10 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", si
         side = lambda x: sets.select(F.col("set_id").alias(x), F.col("doc").alias(f"doc_{x}"), F.col("n").alias(f"n_{x}"), F.col("histogram").alias(f"histogram_{x}"))
         pairs = store.keep(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_may_link(threshold), "a long, b long, doc_a long, doc_b long"))
 
+        lists, passed, leaders = placed.select("key", "set_id", "n"), leaders, leaders * MORE_LEADERS
+        if pairs.isEmpty():
+            continue
+
         # The shingles of those documents alone, found by a bit map of fixed size.
         slot = F.explode(F.array("doc_a", "doc_b")).alias("doc")
         bits = pairs.select(slot).selectExpr(f"doc & {MEMBER_BITS - 1} as slot").groupBy(F.expr("shiftright(slot, 6)").alias("word"))
@@ -261,7 +265,6 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", si
         new = store.keep(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_linked(threshold), "a long, b long").distinct())
         links = new if links is None else links.union(new)
         labels = connect(links, store)
-        lists, passed, leaders = placed.select("key", "set_id", "n"), leaders, leaders * MORE_LEADERS
 
     joined = sets.join(labels, F.col("set_id") == F.col("node"), "left").select("set_id", "doc", F.coalesce("class", "set_id").alias("class"))
     lowest = joined.groupBy("class").agg(F.min("doc").alias("component_id"))
