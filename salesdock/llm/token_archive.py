@@ -15,6 +15,8 @@ Documents without an id come first; equal ids keep a row each.
 
 from __future__ import annotations
 
+import json
+import re
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -25,6 +27,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow.fs as pafs
+import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -39,27 +42,62 @@ MEMO_LIMIT = 1_000_000
 CHUNK_CHARS = 2_000_000
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    return Tokenizer.from_file(path), {}
+# Words that lower-casing and the split pattern treat alike here and in the
+# library: printable Latin letters and signs, tabs and line feeds.
+_PLAIN = re.compile("[\\t\\n!-~\\xa1-\\u012f]+")
 
 
-def encode_texts(path: str, texts: Iterable[str]) -> Iterator[bytes]:
-    """Ids of each text as little-endian 32-bit integers.
+class WordEncoder(dict):
+    """Ids of words, as little-endian 32-bit integers, by the tokenizers library.
+
+    For tokenizers that drop white space and never join words across it.  Where
+    the file lower-cases and splits by one pattern, plain words are split here
+    and only their distinct parts go to the library's model."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self._tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        steps = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+        splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+        plain = steps == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in splits] == ["Split", "ByteLevel"] and splits[0]["invert"]
+        self._pattern = regex.compile(splits[0]["pattern"]["Regex"]) if plain else None
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self._letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
+
+    def _part(self, part: str) -> bytes:
+        found = self.get(part)
+        if found is None:
+            letters = part if part.isascii() else part.encode().decode("latin-1").translate(self._letters)
+            found = self[part] = np.array([t.id for t in self._tokenizer.model.tokenize(letters)], "<u4").tobytes()
+        return found
+
+    def learn(self, words: set[str]) -> None:
+        """Hold the ids of all these words."""
+        if len(self) > MEMO_LIMIT:
+            self.clear()
+        others = []
+        for word in words - self.keys():
+            if self._pattern and _PLAIN.fullmatch(word) and "<|" not in word:
+                self[word] = b"".join([self._part(p) for p in self._pattern.findall(word.lower())])
+            else:
+                others.append(word)
+        for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self[word] = np.array(found.ids, "<u4").tobytes()
+
+
+_encoder = lru_cache(maxsize=2)(WordEncoder)
+
 
-    For tokenizers that drop white space and never join words across it: the
-    library encodes each distinct word once, and a text is the ids of its words.
-    """
-    tokenizer, memo = _tokenizer(path)
+def encode_texts(path: str, texts: Iterable[str]) -> Iterator[bytes]:
+    """Ids of each text as little-endian 32-bit integers: those of its words."""
+    words_to_ids = _encoder(path)
 
     def encoded(chunk: list[list[str]]) -> Iterator[bytes]:
-        if len(memo) > MEMO_LIMIT:
-            memo.clear()
-        missing = list(set().union(*chunk) - memo.keys())
-        for word, found in zip(missing, tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True):
-            memo[word] = np.array(found.ids, "<u4").tobytes()
+        words_to_ids.learn(set().union(*chunk))
         for words in chunk:
-            yield b"".join(map(memo.__getitem__, words))
+            yield b"".join(map(words_to_ids.__getitem__, words))
 
     chunk, chars = [], 0
     for text in texts:
