@@ -197,6 +197,11 @@ def margin_overflows(spark: SparkSession, folder: str) -> DataFrame:
     return staging.margin_overflows(views(spark, folder).raw_products)
 
 
+def amount_overflows(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose amount overflowed and was stored as NULL."""
+    return staging.amount_overflows(views(spark, folder).raw_orders)
+
+
 def validation_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows per table and validation outcome."""
     v = views(spark, folder)

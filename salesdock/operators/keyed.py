@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,7 +37,7 @@ def upsert(
     New keys are inserted with the batch values; matched keys take the batch
     values of ``update_columns`` (all attributes by default), NULLs included,
     and keep their stored values elsewhere; unmatched stored rows stay as they
-    are.  Keys match NULL-safely, so a NULL key part (a NULL city) is a key
+    are.  A key repeated in the batch raises an error.  Keys match NULL-safely, so a NULL key part (a NULL city) is a key
     value of its own.  The choice is made by a presence marker, not
     ``coalesce``, so a NULL in the batch overwrites a stored value.
     """
@@ -47,8 +47,11 @@ def upsert(
     update = list(update_columns) if update_columns is not None else list(insert_columns)
     t = target.select(*[F.col(c).alias(f"_tk_{c}") for c in key],
                       *[F.col(c).alias(f"_t_{c}") for c in attrs], F.lit(True).alias("_in_t"))
-    b = batch.select(*[F.col(c).alias(f"_bk_{c}") for c in key],
-                     *[F.col(c).alias(f"_b_{c}") for c in insert_columns], F.lit(True).alias("_in_b"))
+    # A key that the batch holds twice has no single new state: the merge fails.
+    repeated = F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1
+    once = F.when(repeated, F.raise_error(F.lit(f"the batch repeats a key of {', '.join(key)}")).cast("boolean")).otherwise(True)
+    b = batch.withColumn("_in_b", once).select(
+        *[F.col(c).alias(f"_bk_{c}") for c in key], *[F.col(c).alias(f"_b_{c}") for c in insert_columns], "_in_b")
     cond = None
     for c in key:
         part = F.col(f"_tk_{c}").eqNullSafe(F.col(f"_bk_{c}"))

@@ -169,10 +169,11 @@ def redelivery_conflicts(normalized_feed: DataFrame) -> DataFrame:
     for _, cond in diffs[1:]:
         any_diff = any_diff | cond
     out = later.where(any_diff).select(
-        "order_id", F.col("load_id").alias("ignored_load_id"), F.col("_k_status").alias("kept_status"),
+        "order_id", "_n", F.col("load_id").alias("ignored_load_id"), F.col("_k_status").alias("kept_status"),
         F.col("status").alias("ignored_status"), changed.alias("changed_columns"),
     )
-    return out.dropDuplicates(["order_id", "ignored_load_id", "ignored_status", "changed_columns"])
+    # A load that delivers an order several times counts once, as it first differs.
+    return first_by_key(out, ["order_id", "ignored_load_id"], ["_n"]).drop("_n")
 
 
 def unlinked_valid_orders(staged_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

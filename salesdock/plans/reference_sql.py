@@ -505,7 +505,7 @@ CONFLICTING_REDELIVERIES = BASE + """
   WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at, load_id, customer_id NULLS LAST, product_id NULLS LAST,
                quantity NULLS LAST, unit_price NULLS LAST, status NULLS LAST, created_at NULLS LAST)),
 diffs AS (
-  SELECT order_id, load_id, k_status, status,
+  SELECT n, order_id, load_id, k_status, status,
          concat_ws(',', CASE WHEN customer_id IS DISTINCT FROM k_customer_id THEN 'customer_id' END,
                         CASE WHEN product_id IS DISTINCT FROM k_product_id THEN 'product_id' END,
                         CASE WHEN quantity IS DISTINCT FROM k_quantity THEN 'quantity' END,
@@ -513,9 +513,10 @@ diffs AS (
                         CASE WHEN status IS DISTINCT FROM k_status THEN 'status' END,
                         CASE WHEN created_at IS DISTINCT FROM k_created_at THEN 'created_at' END) AS changed
   FROM ranked WHERE n > 1)
-SELECT DISTINCT order_id, CAST(load_id AS BIGINT) AS ignored_load_id, k_status AS kept_status, status AS ignored_status,
+SELECT order_id, CAST(load_id AS BIGINT) AS ignored_load_id, k_status AS kept_status, status AS ignored_status,
        changed AS changed_columns
-FROM diffs WHERE changed <> ''"""
+FROM diffs WHERE changed <> ''
+QUALIFY row_number() OVER (PARTITION BY order_id, load_id ORDER BY n) = 1"""
 
 REFERENCE_SQL = {
     "ingest_raw_orders": INGEST_RAW_ORDERS,

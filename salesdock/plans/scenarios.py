@@ -111,48 +111,21 @@ def resume_backfill_after_stop(
     return wh.read("mart_daily_revenue").where(F.col("report_date").between(F.lit(start), F.lit(end)))
 
 
-def touched_days(wh: StoredWarehouse, feeds: Feeds, load_id: int) -> Days:
-    """Days a new load touches: order days of its first-delivered orders,
-    creation days of its new customers and products, and the days of stored
-    valid orders still waiting for one of those parents."""
-    def new_rows(feed, land, name, key):
-        return land(feed.where(F.col("load_id") == load_id)).join(wh.read(name).select(key), key, "left_anti")
-
-    orders = new_rows(feeds.orders, ingest.raw_orders, "raw_orders", "order_id")
-    customers = new_rows(feeds.customers, ingest.raw_customers, "raw_customers", "customer_id")
-    products = new_rows(feeds.products, ingest.raw_products, "raw_products", "product_id")
-    facts_ids = wh.read("fct_orders").select("order_id")
-    waiting = wh.read("stg_orders").where(F.col("is_valid")).join(facts_ids, "order_id", "left_anti")
-    waiting = waiting.join(customers.select("customer_id"), "customer_id", "left_semi").unionByName(
-        waiting.join(products.select("product_id"), "product_id", "left_semi")
-    )
-    days = (
-        orders.select(F.col("created_date").alias("d"))
-        .unionByName(customers.select(F.to_date("created_at").alias("d")))
-        .unionByName(products.select(F.to_date("created_at").alias("d")))
-        .unionByName(waiting.select(F.col("order_date").alias("d")))
-        .where(F.col("d").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END)))
-        .distinct()
-    )
-    # One row per calendar day at most: bounded by the calendar, not the data.
-    return Days.of(r.d for r in days.collect())
-
-
-def refresh_touched_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Build from all loads but the last, then apply the last load and refresh
-    only the days it touches; returns the refreshed revenue rows."""
+def refresh_touched_dates(
+    spark: SparkSession, folder: str, since: dt.date = dt.date(2025, 12, 1),
+    start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+) -> DataFrame:
+    """Build from the loads that landed before ``since``, then apply the later
+    ones and refresh only the days their orders touch; returns those days."""
     feeds = Feeds(spark, folder)
-    last = feeds.orders.agg(F.max("load_id")).first()[0]
+    before = F.col("ingested_at") < F.lit(since)
+    loads = feeds.orders.where(before).select("load_id").union(feeds.customers.where(before).select("load_id")).union(
+        feeds.products.where(before).select("load_id"))
     wh = _warehouse(spark, "refresh")
-    wh.run_range(feeds, CALENDAR_START, CALENDAR_END, up_to_load=last - 1)
-    days = touched_days(wh, feeds, last)
-    if not days.days:
-        return wh.read("mart_daily_revenue").limit(0).select(
-            "report_date", "total_orders", "gross_revenue", "net_revenue", "cancel_rate")
-    wh.run(feeds, days, link_as_of_order_date=True)
-    return wh.read("mart_daily_revenue").where(days.contains(F.col("report_date"))).select(
-        "report_date", "total_orders", "gross_revenue", "net_revenue", "cancel_rate"
-    )
+    wh.run_range(feeds, start, end, up_to_load=loads.agg(F.max("load_id")).first()[0], link_as_of_order_date=True)
+    touched = wh.refresh(feeds)
+    rows = wh.read("mart_daily_revenue").select("report_date", "total_orders", "gross_revenue", "net_revenue", "cancel_rate")
+    return rows.where(touched.contains(F.col("report_date"))) if touched.days else rows.where("false")
 
 
 LOAD_STEPS = ("stg_customers", "stg_products", "stg_orders", "dim_customers", "fct_orders",

@@ -157,3 +157,12 @@ def stage_orders(
     sliced = raw_orders.where(in_range(F.col("created_date"), start, end))
     flagged = flag_orders(sliced, raw_customers.select("customer_id"), raw_products.select("product_id"))
     return flagged.select(*[f.name for f in schemas.STG_ORDERS.fields])
+
+
+def amount_overflows(raw_orders: DataFrame) -> DataFrame:
+    """Orders whose amount does not fit ``decimal(10,2)``.  They stay in every
+    layer with a NULL amount, which revenue sums leave out; this lists them with
+    the amount that they should have had."""
+    amount = F.col("quantity") * F.col("unit_price")
+    lost = amount.isNotNull() & line_amount(F.col("quantity"), F.col("unit_price")).isNull()
+    return raw_orders.where(lost).select("order_id", "customer_id", "quantity", "unit_price", amount.alias("exact_amount"))

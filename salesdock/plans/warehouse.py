@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from salesdock import schemas
 from salesdock.functions.calendar import CALENDAR_END, CALENDAR_START, calendar, date_id
@@ -33,6 +32,7 @@ from salesdock.operators.keyed import keys_absent, upsert
 from salesdock.operators.surrogate import assign_keys
 from salesdock.plans import dimensions, facts, ingest, marts, staging
 from salesdock.sources.feeds import Feeds
+from salesdock.sources.stored import read_stored
 
 
 def _with(schema: T.StructType, *fields) -> T.StructType:
@@ -130,10 +130,7 @@ class StoredWarehouse:
 
     def read(self, name: str) -> DataFrame:
         schema, _ = TABLES[name]
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_stored(self.spark, self.path(name), schema)
 
     def _checkpoint(self, point: str) -> None:
         if self.stop_at == point:
@@ -261,6 +258,18 @@ class StoredWarehouse:
         stored_o = self.read("stg_orders").where(days.contains(F.col("order_date")))
         self._append_tracked("stg_orders", keys_absent(orders, stored_o, ["order_id"]), "order_date")
 
+    def rejudge_orders(self, days: Days) -> None:
+        """Judge again the staged orders of these days that lacked a parent; the
+        days that hold any are rewritten."""
+        stored = self.read("stg_orders").where(days.contains(F.col("order_date")))
+        lacking = F.coalesce(F.col("invalid_reason").isin(staging.NO_CUSTOMER, staging.NO_PRODUCT), F.lit(False))
+        waiting = stored.where(lacking)
+        raw = self.read("raw_orders").where(days.contains(F.col("created_date"))).join(waiting.select("order_id"), "order_id", "left_semi")
+        judged = staging.flag_orders(raw, self.read("raw_customers").select("customer_id"), self.read("raw_products").select("product_id"))
+        kept = stored.where(~lacking).join(waiting.select("order_date").distinct(), "order_date", "left_semi")
+        schema = TABLES["stg_orders"][0]
+        self.replace("stg_orders", schemas.conform(kept, schema).unionByName(schemas.conform(judged, schema)))
+
     def load_dimensions(self, days: Days) -> None:
         """Open versions for new valid customers; upsert valid staged products."""
         staged_c = self.read("stg_customers").where(days.contains(F.col("created_date")))
@@ -284,10 +293,10 @@ class StoredWarehouse:
         )
         self.replace("dim_products", merged)
 
-    def linked_through(self, days: Days) -> dt.date | None:
-        """The last finished day outside the run days, if any."""
-        earlier = [d for d in self.finished_days() if d not in set(days.days)]
-        return max(earlier) if earlier else None
+    def linked_through(self) -> dt.date | None:
+        """The last finished day, if any, whether this run repeats it or not:
+        what was stored by then links orders of every day run again."""
+        return max(self.finished_days(), default=None)
 
     def load_facts(self, days: Days, linked_through: dt.date | None) -> None:
         """Link the valid staged orders of the run days that are not facts yet."""
@@ -380,7 +389,7 @@ class StoredWarehouse:
                 return days
         self.ensure_calendar(days)
         self.ingest(feeds, up_to_load)
-        through = None if link_as_of_order_date else self.linked_through(days)
+        through = None if link_as_of_order_date else self.linked_through()
         self._checkpoint("before:stage")
         self.stage(days)
         self.load_dimensions(days)
@@ -389,5 +398,30 @@ class StoredWarehouse:
         self._record_days(days)
         return days
 
+    def refresh(self, feeds: Feeds) -> Days:
+        """Apply the loads not yet applied and recompute only the days that their
+        new orders fall on.
+
+        New customers and products are staged on their own days.  All orders of
+        a touched day are judged and linked afresh, so one that waited for a
+        parent counts now; other days keep their facts and marts.
+        """
+        self.repair()
+        known = self.read("raw_orders").select("order_id")
+        last = self.read("_ingest_log").where("table_name = 'raw_orders'").agg(F.max("load_id")).first()[0]
+        new = keys_absent(ingest.raw_orders(feeds.orders.where(F.col("load_id") > F.lit(last if last is not None else -1))), known, ["order_id"])
+        found = new.select("created_date").where(F.col("created_date").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END)))
+        touched = Days.of(r.created_date for r in found.distinct().collect())  # at most the days of the calendar
+        every_day = Days.span(CALENDAR_START, CALENDAR_END)
+        self.ensure_calendar(every_day)
+        self.ingest(feeds)
+        self.stage(every_day)
+        self.load_dimensions(every_day)
+        if touched.days:
+            self.rejudge_orders(touched)
+            self.load_facts(touched, None)
+            self.refresh_marts(touched)
+        return touched
+
     def run_range(self, feeds: Feeds, start: dt.date, end: dt.date, **kw) -> Days:
         return self.run(feeds, Days.span(start, end), **kw)

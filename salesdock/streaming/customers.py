@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from salesdock import schemas
 from salesdock.plans import history
 from salesdock.streaming.orders import _run
+from salesdock.streaming.sinks import BatchTable
 
 HISTORY = schemas.struct(
     ("customer_id", T.StringType()), ("full_name", T.StringType()), ("email", T.StringType()),
@@ -30,46 +28,29 @@ def read_change_stream(spark: SparkSession, source: str, files_per_batch: int =
             .parquet(source))
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def apply_change_stream(spark: SparkSession, stream: DataFrame, dimension: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Keep the customer history current as changes stream in.
 
-    Usable changes of each batch are appended to a change log; the history of
-    only the customers they touch is rebuilt from their first version and all
-    their logged changes, and replaces those customers' versions.  The result
-    does not depend on how the changes were cut into batches, and a replayed
-    batch only logs changes that are already there.
+    Usable changes of each batch go to a change log; the history of only the
+    customers they touch is rebuilt from their first version and all their
+    logged changes, and takes the place of the versions that an earlier batch
+    wrote for them.  The result does not depend on how the changes were cut into
+    batches, and a repeated batch replaces its own rows.
     """
-    changes_path, history_path = f"{root}/changes", f"{root}/history"
+    changes = BatchTable(spark, f"{root}/changes", CHANGES)
+    versions = BatchTable(spark, f"{root}/history", HISTORY)
     firsts = dimension.select("customer_id", "full_name", "email", "city", "age_group", "valid_from")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        usable = history.clean_changes(batch, dimension).dropDuplicates().checkpoint(eager=True)
-        if usable.isEmpty():
-            return
-        logged = _read(spark, changes_path, CHANGES)
-        usable.join(logged, list(CHANGES.names), "left_anti").write.mode("append").parquet(changes_path)
-        touched = usable.select("customer_id").distinct()
-        rebuilt = history.customer_history(
+        changes.write(history.clean_changes(batch, dimension).dropDuplicates(), epoch_id)
+        logged = changes.read_all()
+        touched = logged.where(F.col("batch_id") == epoch_id).select("customer_id").distinct()
+        versions.write(history.customer_history(
             firsts.join(touched, "customer_id", "left_semi"),
-            _read(spark, changes_path, CHANGES).join(touched, "customer_id", "left_semi"),
-        )
-        current = _read(spark, history_path, HISTORY)
-        if current.isEmpty():
-            current = history.customer_history(firsts, spark.createDataFrame([], CHANGES))
-        merged = current.join(touched, "customer_id", "left_anti").unionByName(rebuilt)
-        scratch = f"{root}/_scratch-{uuid.uuid4().hex[:12]}"
-        merged.write.parquet(scratch)
-        spark.read.schema(HISTORY).parquet(scratch).write.mode("overwrite").parquet(history_path)
+            logged.drop("batch_id").distinct().join(touched, "customer_id", "left_semi"),
+        ), epoch_id)
 
     _run(stream, handle, checkpoint)
-    stored = _read(spark, history_path, HISTORY)
-    if stored.isEmpty():
-        return history.customer_history(firsts, spark.createDataFrame([], CHANGES))
-    return stored
+    changed = versions.latest("customer_id")
+    unchanged = firsts.join(changed.select("customer_id").distinct(), "customer_id", "left_anti")
+    return changed.unionByName(history.customer_history(unchanged, spark.createDataFrame([], CHANGES)).select(*HISTORY.names))

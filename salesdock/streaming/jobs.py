@@ -1,37 +1,39 @@
 """Streaming jobs as (spark, folder) functions.
 
-The feeds are single Parquet files; to read them as streams of loads they are
-first laid out as one file per range of loads (or of update times), written
-in order with increasing modification times, so the file source takes them
-oldest first.  That layout step only prepares input; the library's streaming
-code does all of the work.
+The feeds are single Parquet tables; to read them as streams of loads they are
+first laid out as files of one range of loads (or of change times) each, written
+one after another, so the file source takes them oldest first.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesdock import jobs
+from salesdock.plans import ingest
 from salesdock.session import new_work_dir
 from salesdock.sources.feeds import Feeds
-from salesdock.plans import ingest
+from salesdock.streaming import customers, revenue
 from salesdock.streaming import orders as order_streams
 from salesdock.streaming import products as product_streams
-from salesdock import jobs
 
-FILES = 16
+FILES = 8
 
 
-def lay_out(spark: SparkSession, feed, order_column: str, label: str, files: int = FILES) -> str:
-    """Write ``feed`` as ``files`` files, each a contiguous range of
-    ``order_column``, with modification times in that order."""
+def lay_out(spark: SparkSession, feed: DataFrame, order_column: str, label: str, files: int = FILES) -> str:
+    """Write ``feed`` in ``files`` steps, each a range of ``order_column``."""
     path = new_work_dir(spark, label)
-    feed.repartitionByRange(files, order_column).sortWithinPartitions(order_column).write.parquet(path)
-    names = sorted(n for n in os.listdir(path) if n.startswith("part-") and n.endswith(".parquet"))
-    base = 1_600_000_000
-    for i, name in enumerate(names):
-        os.utime(os.path.join(path, name), (base + i, base + i))
+    order = F.col(order_column) if order_column == "load_id" else F.unix_micros(F.col(order_column).cast("timestamp"))
+    marks = feed.select(F.percentile_approx(order, [i / files for i in range(1, files)], 1000).alias("m")).first().m or []
+    bounds = sorted(set(marks))
+    for low, high in zip([None, *bounds], [*bounds, None], strict=True):
+        part = feed
+        if low is not None:
+            part = part.where(order > low)
+        if high is not None:
+            part = part.where(order.isNull() | (order <= high)) if low is None else part.where(order <= high)
+        part.repartition(1).write.mode("append").parquet(path)
     return path
 
 
@@ -72,18 +74,14 @@ def stream_product_changes(spark: SparkSession, folder: str):
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str):
-    from salesdock.streaming import revenue
-
     feeds = Feeds(spark, folder)
-    source = lay_out(spark, feeds.orders, "load_id", "order-loads", files=8)
+    source = lay_out(spark, feeds.orders, "load_id", "order-loads")
     work = new_work_dir(spark, "stream-revenue")
     stream = order_streams.read_order_stream(spark, source, loads_per_batch=1)
     return revenue.stream_daily_revenue(spark, stream, feeds, f"{work}/warehouse", f"{work}/_checkpoint")
 
 
 def stream_customer_history(spark: SparkSession, folder: str):
-    from salesdock.streaming import customers
-
     feeds = Feeds(spark, folder)
     source = lay_out(spark, feeds.customer_updates, "changed_at", "customer-updates", files=4)
     work = new_work_dir(spark, "stream-customers")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from salesdock import schemas
 from salesdock.plans import ingest, staging
 from salesdock.plans.warehouse import _with
-from salesdock.streaming.sinks import EarliestPerKey
+from salesdock.streaming.sinks import BatchTable, EarliestPerKey
 
 RAW_ORDERS_WITH_LOAD = _with(schemas.RAW_ORDERS, ("load_id", T.LongType()))
 JUDGED_ORDERS = schemas.struct(
@@ -42,7 +41,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def raw_orders_table(spark: SparkSession, path: str) -> EarliestPerKey:
-    return EarliestPerKey(spark, path, RAW_ORDERS_WITH_LOAD, "order_id", partition="created_date")
+    return EarliestPerKey(spark, path, RAW_ORDERS_WITH_LOAD, "order_id")
 
 
 def ingest_order_stream(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
@@ -54,7 +53,7 @@ def ingest_order_stream(spark: SparkSession, stream: DataFrame, table_path: str,
     table = raw_orders_table(spark, table_path)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(ingest.raw_orders(batch, keep_load_id=True))
+        table.write(ingest.raw_orders(batch, keep_load_id=True), epoch_id)
 
     _run(stream, handle, checkpoint)
     return table.read().drop("load_id")
@@ -65,19 +64,18 @@ def validate_order_stream(
     table_path: str, checkpoint: str,
 ) -> DataFrame:
     """Judge each order once, at its first delivery, against the raw customers
-    and products; the stored table is partitioned by ``quarantined`` so its
-    two folders are the accepted and the quarantine tables."""
-    table = EarliestPerKey(spark, table_path, JUDGED_ORDERS, "order_id", partition="quarantined")
+    and products; ``quarantined`` marks the invalid ones."""
+    table = EarliestPerKey(spark, table_path, JUDGED_ORDERS, "order_id")
     customer_ids = raw_customers.select("customer_id")
     product_ids = raw_products.select("product_id")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         firsts = ingest.raw_orders(batch, keep_load_id=True)
         flagged = staging.flag_orders(firsts, customer_ids, product_ids)
-        table.merge(flagged.select(
+        table.write(flagged.select(
             "order_id", "order_date", "invalid_reason", "ingested_at", "load_id",
             F.col("invalid_reason").isNotNull().alias("quarantined"),
-        ))
+        ), epoch_id)
 
     _run(stream, handle, checkpoint)
     return table.read().select("order_id", "order_date", "quarantined", "invalid_reason")
@@ -85,36 +83,20 @@ def validate_order_stream(
 
 def hourly_order_stream(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Orders and completed amount per event-time hour, each order counted at
-    its first delivery.  Each batch recomputes only the hours its newly stored
-    orders fall in, from the days of those hours in the maintained raw table."""
+    its first delivery.  Each batch recounts the hours that any of its orders
+    fall in, whether new or known, so a repeated batch ends in the same counts."""
     raw = raw_orders_table(spark, f"{table_path}/raw_orders")
-    hours_path = f"{table_path}/hourly"
+    hours = BatchTable(spark, f"{table_path}/hourly", HOURLY)
+    hour = F.date_trunc("hour", "created_at")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        stored = raw.merge(ingest.raw_orders(batch, keep_load_id=True)).where(F.col("created_at").isNotNull())
-        touched = stored.select(F.date_trunc("hour", "created_at").alias("hour_start"),
-                                F.col("created_date")).distinct().persist()
-        if touched.isEmpty():
-            return
-        days = touched.select("created_date").distinct()
-        rows = raw.read().join(days, "created_date", "left_semi").where(F.col("created_at").isNotNull())
-        completed = F.col("status") == F.lit("completed")
-        fresh = rows.withColumn("hour_start", F.date_trunc("hour", "created_at")).join(
-            touched.select("hour_start"), "hour_start", "left_semi"
-        ).groupBy("hour_start").agg(
+        raw.write(ingest.raw_orders(batch, keep_load_id=True), epoch_id)
+        touched = batch.where(F.col("created_at").isNotNull()).select(hour.alias("hour_start")).distinct()
+        rows = raw.read().withColumn("hour_start", hour).join(touched, "hour_start", "left_semi")
+        hours.write(rows.groupBy("hour_start").agg(
             F.count(F.lit(1)).alias("orders"),
-            F.sum(F.when(completed, F.col("quantity") * F.col("unit_price"))).cast(T.DecimalType(20, 2)).alias("completed_amount"),
-        ).withColumn("hour_day", F.to_date("hour_start"))
-        # Hours are stored by day; a day's folder is rewritten with its fresh hours.
-        try:
-            old = spark.read.parquet(hours_path)
-            keep = old.join(fresh.select("hour_start"), "hour_start", "left_anti").join(
-                fresh.select("hour_day").distinct(), "hour_day", "left_semi")
-        except AnalysisException:
-            keep = None
-        merged = fresh if keep is None else fresh.unionByName(keep.select(*fresh.columns))
-        merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour_day").parquet(hours_path)
+            F.sum(F.when(F.col("status") == "completed", F.col("quantity") * F.col("unit_price"))).cast(T.DecimalType(20, 2)).alias("completed_amount"),
+        ), epoch_id)
 
     _run(stream, handle, checkpoint)
-    return spark.read.parquet(hours_path).select("hour_start", "orders", "completed_amount")
+    return hours.latest("hour_start")

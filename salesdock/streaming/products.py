@@ -19,6 +19,9 @@ PRODUCT_STATES = schemas.struct(
     ("rev_updated_at", T.TimestampNTZType()), ("rev_sell", schemas.MONEY),
 )
 
+# Holds every negated price and a value beyond them for none.
+PRECEDENCE = T.DecimalType(16, 2)
+
 
 def read_update_stream(spark: SparkSession, source: str, files_per_batch: int = 8) -> DataFrame:
     return (spark.readStream.schema(schemas.PRODUCT_UPDATES).option("maxFilesPerTrigger", files_per_batch)
@@ -33,21 +36,19 @@ def apply_product_stream(
     NULL least); an older state never overwrites a newer one.  The stored
     table starts as ``dimension``, whose rows count as older than any update."""
     # Later states sort first: order by the negated precedence.
-    table = EarliestPerKey(spark, table_path, PRODUCT_STATES, "product_id", order=("_neg_ts", "_neg_sell"))
-    table_cols = PRODUCT_STATES.names
+    stored = T.StructType([*PRODUCT_STATES.fields, T.StructField("_neg_ts", T.LongType()), T.StructField("_neg_sell", PRECEDENCE)])
+    table = EarliestPerKey(spark, table_path, stored, "product_id", order=("_neg_ts", "_neg_sell"))
 
     def prepared(df: DataFrame) -> DataFrame:
-        return df.withColumn("_neg_ts", -F.unix_micros(F.col("rev_updated_at").cast("timestamp"))).withColumn(
-            "_neg_sell", F.coalesce(-F.col("rev_sell"), F.lit(10**12).cast(schemas.MONEY_SUM)))
+        return df.withColumn("_neg_ts", F.coalesce(-F.unix_micros(F.col("rev_updated_at").cast("timestamp")), F.lit(2**61))).withColumn(
+            "_neg_sell", F.coalesce((-F.col("rev_sell")).cast(PRECEDENCE), F.lit(10**12).cast(PRECEDENCE)))
 
-    table.schema = T.StructType(list(PRODUCT_STATES.fields) + [
-        T.StructField("_neg_ts", T.LongType()), T.StructField("_neg_sell", T.DecimalType(16, 2))])
-    if table.read_index().isEmpty():
+    if table.read_all().isEmpty():
         start = dimension.select(
             "product_id", "name", "category", "cost_price", "sell_price", "margin_pct",
             F.lit(None).cast("timestamp_ntz").alias("rev_updated_at"), F.lit(None).cast(schemas.MONEY).alias("rev_sell"),
-        ).withColumn("_neg_ts", F.lit(2**62).cast("bigint")).withColumn("_neg_sell", F.lit(10**12).cast("decimal(16,2)"))
-        table.initialize(start)
+        ).withColumn("_neg_ts", F.lit(2**62)).withColumn("_neg_sell", F.lit(10**12).cast(PRECEDENCE))
+        table.write(start, -1)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         norm = batch.withColumn("product_id", normalize_id("product_id"))
@@ -61,7 +62,7 @@ def apply_product_stream(
             margin_pct(F.col("cost_price"), F.col("sell_price")).alias("margin_pct"),
             F.col("updated_at").alias("rev_updated_at"), F.col("sell_price").alias("rev_sell"),
         )
-        table.merge(prepared(states))
+        table.write(prepared(states), epoch_id)
 
     _run(stream, handle, checkpoint)
-    return table.read().select(*table_cols[:6])
+    return table.read().select(*PRODUCT_STATES.names[:6])

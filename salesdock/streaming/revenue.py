@@ -2,55 +2,43 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesdock.functions.calendar import CALENDAR_END, CALENDAR_START
-from salesdock.operators.keyed import keys_absent
-from salesdock.plans import ingest
-from salesdock.plans.warehouse import Days, StoredWarehouse
+from salesdock.plans import ingest, marts, staging
+from salesdock.plans.views import WarehouseViews
+from salesdock.plans.warehouse import TABLES
 from salesdock.sources.feeds import Feeds
-from salesdock.streaming.orders import _run
+from salesdock.streaming.orders import _run, raw_orders_table
+from salesdock.streaming.sinks import BatchTable
 
 
 def stream_daily_revenue(spark: SparkSession, stream: DataFrame, feeds: Feeds, root: str, checkpoint: str) -> DataFrame:
-    """Apply each micro-batch of order loads to a stored warehouse and refresh
-    only the days its new orders fall on.
+    """Store each micro-batch of order loads and recompute the revenue of only
+    the days that its orders fall on.
 
     Customers and products are taken whole from their feeds before the stream
-    starts and staged for the whole calendar; each batch then appends its
-    first-delivered orders to the raw table, stages and links them (a parent
-    links orders dated on or after its creation) and upserts the revenue rows
-    of the touched days.  A replayed batch finds its orders stored and adds
-    nothing.
+    starts; a parent links orders dated on or after its creation.  Days are those
+    of all orders in the batch, so a repeated batch recomputes the same days.
     """
-    wh = StoredWarehouse(spark, root)
-    calendar = Days.span(CALENDAR_START, CALENDAR_END)
-    if not wh.finished_days():
-        wh.ensure_calendar(calendar)
-        for name, feed, land, key in (
-            ("raw_customers", feeds.customers, ingest.raw_customers, "customer_id"),
-            ("raw_products", feeds.products, ingest.raw_products, "product_id"),
-        ):
-            wh.append(name, keys_absent(land(feed), wh.read(name), [key]))
-        wh.stage(calendar)
-        wh.load_dimensions(calendar)
-        wh.append("_run_log", spark.createDataFrame([(CALENDAR_START, wh.run_id)], "day date, run_id string"))
+    raw = raw_orders_table(spark, f"{root}/raw_orders")
+    mart = BatchTable(spark, f"{root}/mart_daily_revenue", T.StructType(list(TABLES["mart_daily_revenue"][0].fields)))
+    whole = WarehouseViews(feeds)
+    customers, products = whole.dim_customers.checkpoint(), whole.dim_products.checkpoint()
+    customer_ids, product_ids = whole.raw_customers.select("customer_id").checkpoint(), whole.raw_products.select("product_id").checkpoint()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        firsts = ingest.raw_orders(batch)
-        new = keys_absent(firsts, wh.read("raw_orders"), ["order_id"]).checkpoint(eager=True)
-        wh.append("raw_orders", new)
-        days = [r.created_date for r in new.select("created_date").where(
-            F.col("created_date").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))).distinct().collect()]
-        if not days:
-            return
-        touched = Days.of(days)
-        wh.stage(touched)
-        wh.load_facts(touched, None)
-        wh.refresh_marts(touched)
+        firsts = ingest.raw_orders(batch, keep_load_id=True)
+        raw.write(firsts, epoch_id)
+        days = firsts.select(F.col("created_date").alias("report_date")).where(
+            F.col("report_date").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))).distinct()
+        touched = WarehouseViews(feeds)
+        orders = raw.read().join(days.select(F.col("report_date").alias("created_date")), "created_date", "left_semi")
+        touched.stg_orders = staging.stage_orders(orders, customer_ids, product_ids)
+        touched.dim_customers, touched.dim_products = customers, products
+        mart.write(marts.daily_revenue(touched.fct_orders, days), epoch_id)
 
     _run(stream, handle, checkpoint)
-    return wh.read("mart_daily_revenue").where(F.col("total_orders") > 0)
+    return mart.latest("report_date").where(F.col("total_orders") > 0)

@@ -1,111 +1,54 @@
-"""Keyed tables maintained from micro-batches."""
+"""Tables maintained from micro-batches that survive a stop at any point.
+
+Each micro-batch writes one folder, named by its number, in overwrite mode.  Spark
+repeats an unfinished batch with the same number and the same rows, so the
+repeat replaces what the stopped one left: nothing is lost and nothing doubles.
+What several batches say about a key is settled when the table is read.
+"""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from salesdock import schemas
+from salesdock.operators.dedup import first_by_key
+from salesdock.sources.stored import read_stored
 
 
-class EarliestPerKey:
-    """A stored table holding, per key, the row that sorts first by
-    ``order`` (for deliveries: earliest ``ingested_at``, then ``load_id``),
-    whatever batch it arrives in.
-
-    Beside the (possibly partitioned) table an unpartitioned key index holds
-    each stored key with its ordering and partition values, so a batch looks
-    keys up without listing every partition.  New keys are appended to both.
-    A batch row that precedes a stored row of the same key replaces it by
-    rewriting the partitions involved (through a scratch copy); with loads
-    arriving in order this never happens, but a replayed or reordered load
-    still ends in the same table.
-    """
+class BatchTable:
+    """Rows of each micro-batch in a folder of its own."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str,
-                 order: Sequence[str] = ("ingested_at", "load_id"), partition: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.index_path = f"{self.path}-keys"
         self.schema = schema
-        self.key = key
-        self.order = list(order)
-        self.partition = partition
 
-    def _index_schema(self) -> T.StructType:
-        cols = [self.key, *self.order] + ([self.partition] if self.partition else [])
-        return T.StructType([self.schema[c] for c in cols])
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        schemas.conform(rows, self.schema).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path).select(*schema.names)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+    def read_all(self) -> DataFrame:
+        """All rows of all batches, with ``batch_id``."""
+        return read_stored(self.spark, self.path, T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())]))
 
-    def read(self) -> DataFrame:
-        return self._read(self.path, self.schema)
+    def latest(self, key: str) -> DataFrame:
+        """For each key the rows of the last batch that wrote any."""
+        last = F.max("batch_id").over(Window.partitionBy(key))
+        return self.read_all().withColumn("_last", last).where("batch_id = _last").select(*self.schema.names)
 
-    def read_index(self) -> DataFrame:
-        return self._read(self.index_path, self._index_schema())
 
-    def _write(self, rows: DataFrame, mode: str, path: str | None = None, dynamic: bool = False) -> None:
-        rows = schemas.conform(rows, self.schema)
-        if self.partition and path is None:
-            rows = rows.hint("rebalance", self.partition)
-        writer = rows.write.mode(mode)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        if self.partition and path is None:
-            writer = writer.partitionBy(self.partition)
-        writer.parquet(path or self.path)
+class EarliestPerKey(BatchTable):
+    """Holds, per key, the row that sorts first by ``order`` (for deliveries:
+    earliest ``ingested_at``, then ``load_id``), whatever batch brought it."""
 
-    def _precedes(self, prefix: str):
-        cond = None
-        for i, c in enumerate(self.order):
-            part = F.col(c) < F.col(f"{prefix}{c}")
-            for prev in self.order[:i]:
-                part = part & (F.col(prev) == F.col(f"{prefix}{prev}"))
-            cond = part if cond is None else cond | part
-        return cond
-
-    def initialize(self, rows: DataFrame) -> None:
-        """Replace the table with ``rows`` (one per key)."""
-        rows = schemas.conform(rows, self.schema).checkpoint(eager=True)
-        self._write(rows, "overwrite")
-        rows.select(*self._index_schema().names).write.mode("overwrite").parquet(self.index_path)
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, order: Sequence[str] = ("ingested_at", "load_id")):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self.order = list(order)
 
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge ``batch`` (one row per key); returns the batch rows that were
-        stored (new keys and replacements), materialised before the write so
-        they do not change once the table does."""
-        batch = schemas.conform(batch, self.schema)
-        index = self.read_index()
-        new = batch.join(index.select(self.key), self.key, "left_anti").checkpoint(eager=True)
-        prior = index.select(*[F.col(c).alias(f"_s_{c}") for c in index.columns])
-        earlier = batch.join(prior, batch[self.key] == prior[f"_s_{self.key}"]).where(
-            self._precedes("_s_")).checkpoint(eager=True)
-        replaced = earlier.select(*batch.columns)
-        self._write(new, "append")
-        new.select(*self._index_schema().names).write.mode("append").parquet(self.index_path)
-        if not replaced.isEmpty():
-            stored = self.read()
-            if self.partition:
-                parts = earlier.select(F.col(f"_s_{self.partition}").alias("_p")).unionByName(
-                    earlier.select(F.col(self.partition).alias("_p"))).distinct()
-                in_parts = stored.join(parts, stored[self.partition].eqNullSafe(parts["_p"]), "left_semi")
-            else:
-                in_parts = stored
-            kept = in_parts.join(replaced.select(self.key), self.key, "left_anti")
-            scratch = f"{self.path}-scratch-{uuid.uuid4().hex[:12]}"
-            self._write(kept.unionByName(replaced.select(*kept.columns)), "overwrite", path=scratch)
-            self._write(self.spark.read.schema(self.schema).parquet(scratch), "overwrite",
-                        dynamic=bool(self.partition))
-            fresh_index = self.read_index().join(replaced.select(self.key), self.key, "left_anti").unionByName(
-                replaced.select(*self._index_schema().names)).checkpoint(eager=True)
-            fresh_index.write.mode("overwrite").parquet(self.index_path)
-        return new.unionByName(replaced)
+    def read(self) -> DataFrame:
+        rest = [c for c in self.schema.names if c not in (self.key, *self.order)]
+        return first_by_key(self.read_all(), [self.key], self.order, rest).select(*self.schema.names)

@@ -1,6 +1,7 @@
 """Operators checked against brute-force Python on small rows built here."""
 
 import datetime as dt
+import pytest
 from decimal import Decimal as Dec
 
 from pyspark.sql import functions as F
@@ -143,3 +144,21 @@ def test_customer_history_matches_brute_force(spark):
     assert got == want
     checks = {r.check_name: r.violations for r in history.version_checks(history.customer_history(dim, ch)).collect()}
     assert set(checks.values()) == {0}
+
+
+def test_upsert_rejects_a_repeated_key(spark):
+    from salesdock.operators.keyed import upsert as merge
+
+    stored = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert merge(stored, spark.createDataFrame([(2, "b")], "k int, v string"), ["k"]).count() == 2
+    with pytest.raises(Exception, match="repeats a key"):
+        merge(stored, spark.createDataFrame([(2, "b"), (2, "c")], "k int, v string"), ["k"]).collect()
+
+
+def test_amounts_that_do_not_fit_are_listed(spark):
+    from salesdock.plans.staging import amount_overflows
+
+    rows = [("a", "c", 200, 999999.99), ("b", "c", 2, 5.0), ("d", "c", None, 5.0)]
+    orders = spark.createDataFrame(rows, "order_id string, customer_id string, quantity int, unit_price double")
+    orders = orders.withColumn("unit_price", orders["unit_price"].cast("decimal(10,2)"))
+    assert [(r.order_id, str(r.exact_amount)) for r in amount_overflows(orders).collect()] == [("a", "199999998.00")]

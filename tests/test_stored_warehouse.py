@@ -104,3 +104,12 @@ def test_restart_after_stop_matches_uninterrupted(spark, feeds, tmp_path_factory
         for k in keys[:1]:
             vals = [r[0] for r in wh.read(name).select(k).collect()]
             assert len(vals) == len(set(vals)) and None not in vals
+
+
+def test_rerunning_both_days_links_parents_that_arrived_since(spark, feeds, tmp_path_factory):
+    wh = fresh(spark, tmp_path_factory)
+    for d in (D1, D2):
+        wh.run(feeds, Days.span(d, d))
+    wh.run(feeds, Days.span(D1, D2))
+    row = revenue(wh, D1)
+    assert (row.total_orders, row.net_revenue) == (8, Dec("500.98"))
