@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from salesdock.llm.words import WordHashes, raw_words
+from salesdock.llm.words import WordHashes, raw_words, use_small_batches
 from salesdock.session import new_work_dir
 
 SHARE = 1e-6
@@ -267,6 +267,7 @@ def score(documents: DataFrame, learned: Column, doc_id: str = "doc_id", text: s
     log10 probabilities of the whole text.
     """
     spark: SparkSession = documents.sparkSession
+    use_small_batches(spark)
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(learned, F.lit(False)).alias("learned"), F.col(text).alias("text"))
     automaton = fit(texts.where("learned").select("text"), share)
     walked = texts.mapInPandas(

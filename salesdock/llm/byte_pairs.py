@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesdock.llm import lexicon
+from salesdock.llm.words import use_small_batches
 
 # The split pattern of byte-level tokenizers.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,7 +38,7 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 LEXICON_WORDS = 50_000
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 
 
 class Merges:
@@ -169,6 +170,7 @@ class Codec:
 
 def prepare(spark: SparkSession, documents: DataFrame, tokenizer: str, text: str = "text") -> Codec:
     """Compile the lexicon of a corpus and hand it to the executors as a file."""
+    use_small_batches(spark)
     merges = _merges(tokenizer)
     frequent = [p for p in frequent_pieces(documents.select(F.col(text).alias("text"))) if p not in merges.added]
     flat = lexicon.build((p.encode(), np.frombuffer(i, "<u4").tolist()) for p, i in zip(frequent, merges.ids(frequent), strict=True))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesdock.llm.words import mix
+from salesdock.llm.words import mix, use_small_batches
 
 LEADING_TOKENS = 2
 FIELDS = 4
@@ -80,6 +80,7 @@ def _lines(min_tokens: int):
 def drop_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_tokens: int = MIN_TOKENS) -> DataFrame:
     """The documents with ``text`` freed of recurring lines, and the number of
     lines that each lost as ``dropped_lines``; all other columns stay."""
+    use_small_batches(documents.sparkSession)
     # The row key is the same whenever a row is read; equal rows share it.
     row = F.xxhash64(F.col(doc_id), F.col(text))
     source = documents.select(row.alias("row"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("text is not null")

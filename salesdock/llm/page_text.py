@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdock.llm.words import word_codes
+from salesdock.llm.words import use_small_batches, word_codes
 
 TRAIN_PAGES = 300
 LAYOUTS = 4
@@ -320,6 +320,7 @@ def lay_out(content: list[str], others: list[str], rng: np.random.Generator) ->
 
 def fit(pages: DataFrame, markup: str = "html", train_pages: int = TRAIN_PAGES) -> Labeller:
     """Train on at most ``train_pages`` marked pages, chosen by a hash."""
+    use_small_batches(pages.sparkSession)
     sample = pages.select(F.col(markup).alias("html")).where(F.lower("html").rlike("<(article|main)[ >]"))
     rows = [r.html for r in sample.orderBy(F.xxhash64("html")).limit(train_pages).collect()]
     read = [read_blocks(page) for page in rows]

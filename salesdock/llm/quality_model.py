@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesdock.llm.words import use_small_batches
+
 HASH_BITS = 18
 GRAM_SIZES = (1, 2, 3)
 TRAIN_ROWS = 16_000
@@ -155,6 +157,7 @@ def _gram_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def fit(documents: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> QualityModel:
     """Fit on ``documents`` (doc_id, text) with ``labels`` (doc_id, quality)."""
+    use_small_batches(documents.sparkSession)
     picked = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.min("quality").alias("quality"))

@@ -36,7 +36,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesdock.llm.words import mix, word_codes
+from salesdock.llm.words import mix, use_small_batches, word_codes
 from salesdock.session import new_work_dir
 
 SHINGLE_WORDS = 4
@@ -216,6 +216,7 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     """For each document its id, ``n_shingles`` and ``component_id``, the smallest
     id that links lead to, its own included."""
     spark = documents.sparkSession
+    use_small_batches(spark)
     store, share = _Store(spark), spark.sparkContext.broadcast
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 

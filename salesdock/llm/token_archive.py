@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from salesdock.llm.words import use_small_batches
+
 SKIPPABLE, IDS_MAGIC, TABLE_MAGIC = 0x184D2A50, 0x184D2A51, 0x184D2A5E
 FOOTER_MAGIC = 0x8F92EAB1
 LEVEL = 3
@@ -205,6 +207,7 @@ def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def write(documents: DataFrame, folder: str, tokenizer: str, end_id: int, doc_id: Column | str = "doc_id", text: Column | str = "text") -> Archive:
     """Encode every text with the tokenizer file, append ``end_id`` and write the
     archive below ``folder``, which all executors must reach."""
+    use_small_batches(documents.sparkSession)
     end, wide = np.array([end_id], "<u4").tobytes(), max(end_id + 1, Tokenizer.from_file(tokenizer).get_vocab_size()) > 1 << 16
 
     def write_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import SparkSession
 
 # Space, tab, line feed, vertical tab, form feed, carriage return: what
 # ``bytes.split()`` and the word patterns of the operators separate words at.
@@ -12,6 +13,17 @@ WORD_SPACE = r"\x20\x09-\x0D"
 MEMO_LIMIT = 400_000
 
 
+# Rows that Spark hands to a Python task at once: whole texts can be long.
+BATCH_ROWS = 2500
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's rows per Arrow batch where they are more."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def raw_words(text: str | None) -> list[bytes]:
     """The words of a text, as UTF-8, with A-Z lower-cased; none for a null."""
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
