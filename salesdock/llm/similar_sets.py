@@ -18,7 +18,12 @@ compared with the others that are not yet in their class, so a group of a
 thousand near copies takes about a thousand comparisons, not half a million.  A
 round takes more leading members than the one before, until each pair that
 shares a list has been compared or lies within one class: no link is lost.
-Before the sets themselves are compared, histograms of both bound the overlap.
+
+Near copies that just miss the threshold share lists too, and no class ever joins
+them.  Most hold shingles of their own, which stand first and are alone in their
+lists.  These bound the overlap before any pair is made, and sets with the fewest
+of them, the likely originals, lead their lists.  After that, histograms of both
+sets bound the overlap before the sets themselves are compared.
 
 Exact copies share one set throughout.  Sets are held as 64-bit hashes.
 A null text or one without words has no shingles and links with nothing, not
@@ -43,7 +48,7 @@ SHINGLE_WORDS = 4
 THRESHOLD = 85
 LIST_COST = 2.0  # of an entry in an inverted list, which is scanned, to a pair that is only matched
 LARGEST_SMALL = 120
-FIRST_LEADERS, MORE_LEADERS = 2, 4
+FIRST_LEADERS, MORE_LEADERS = 2, 8
 ORDER_BUCKETS = 1 << 20
 HISTOGRAM = 128
 MEMBER_BITS = 1 << 24
@@ -109,23 +114,28 @@ def choose_boundary(sizes: dict[int, int], threshold: int) -> int:
     return min(range(LARGEST_SMALL), key=cost)
 
 
-def signatures(shingles: np.ndarray, common: np.ndarray, boundary: int, threshold: int) -> np.ndarray:
-    """Keys under which a set meets every set that it may link with."""
+def signatures(shingles: np.ndarray, common: np.ndarray, boundary: int, threshold: int) -> tuple[np.ndarray, int, bool]:
+    """Keys under which a set meets every set that it may link with; how many of
+    the last ones are lists of shingles that are not common; and whether these are
+    all such shingles of the set."""
     n = len(shingles)
     if 100 * (n - 1) < threshold * n and n * 100 < threshold * (n + 1):
-        return shingles[:0]  # so small that only an equal set could link
+        return shingles[:0], 0, False  # so small that only an equal set could link
     needed = first_length(n, threshold, 2)
     weight = common[_bucket(shingles)]
     first = shingles[weight == 0][:needed]
-    if len(first) < needed:
+    rare, whole = len(first), len(first) < needed
+    if whole:
         first = shingles[np.lexsort((shingles, weight))][:needed]
     keys = []
     if n <= boundary:
         a, b = np.triu_indices(len(first), 1)
         keys.append(mix(first[a] * _FACTOR + first[b]))
     if 100 * n >= threshold * (boundary + 1):
-        keys.append(first[: first_length(n, threshold, 1)])
-    return np.concatenate(keys)
+        listed = first[: first_length(n, threshold, 1)]
+        keys.append(listed[::-1])
+        return np.concatenate(keys), min(rare, len(listed)), whole
+    return np.concatenate(keys), 0, False
 
 
 def _list_entries(size: int, threshold: int, boundary: int, common):
@@ -133,11 +143,13 @@ def _list_entries(size: int, threshold: int, boundary: int, common):
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 sets = [shingle_set(text, size) for text in batch["text"].iloc[at : at + 1000]]
-                keys = [signatures(x, common.value, boundary, threshold) for x in sets]
+                keys, rare, whole = zip(*(signatures(x, common.value, boundary, threshold) for x in sets), strict=True)
                 lengths = [len(k) for k in keys]
+                left = np.repeat(np.cumsum(lengths), lengths) - np.arange(sum(lengths))
                 yield pd.DataFrame({
                     "key": np.concatenate(keys).view(np.int64), "set_id": np.repeat(np.array([_set_id(x) for x in sets], np.int64), lengths),
-                    "n": np.repeat([len(x) for x in sets], lengths),
+                    "n": np.repeat([len(x) for x in sets], lengths), "rare": np.repeat(rare, lengths),
+                    "is_rare": left <= np.repeat(rare, lengths), "whole": np.repeat(whole, lengths),
                 })
 
     return entries
@@ -230,28 +242,41 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     sizes = {r.n: r["count"] for r in sets.where(F.col("n") <= LARGEST_SMALL).groupBy("n").count().collect()}
 
     known = texts.where(F.col("doc_id").isNotNull())
-    entries = store.keep(known.mapInPandas(_list_entries(size, threshold, choose_boundary(sizes, threshold), share(common)), "key long, set_id long, n long"))
+    entries = store.keep(known.mapInPandas(
+        _list_entries(size, threshold, choose_boundary(sizes, threshold), share(common)),
+        "key long, set_id long, n long, rare long, is_rare boolean, whole boolean"))
     shared = entries.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
     lists = store.keep(entries.join(shared, "key").distinct())
+    own = lists.groupBy("set_id").agg((F.first("rare") - F.count_if("is_rare")).alias("own"))
+    lists = lists.select("key", "set_id", "n", "whole").join(own, "set_id")
+    # A set leaves a list where its own shingles rule out a link with any size there.
+    sized = lists.groupBy("key").agg(F.min("n").alias("least"), F.min("whole").alias("all_whole"))
+    may_link = ~F.col("all_whole") | ((100 + threshold) * (F.col("n") - F.col("own")) >= threshold * (F.col("n") + F.col("least")))
+    lists = store.keep(lists.join(sized, "key").where(may_link).select("key", "set_id", "n", "own", "whole"))
 
     links = None
     labels = spark.createDataFrame([], "node long, class long")
     passed, leaders = 0, FIRST_LEADERS
     while True:
         # Lists whose members are not all in one class yet.
-        placed = lists.join(labels, F.col("set_id") == F.col("node"), "left").select("key", "set_id", "n", F.coalesce("class", "set_id").alias("class"))
+        placed = lists.join(labels, F.col("set_id") == F.col("node"), "left").select(
+            *lists.columns, F.coalesce("class", "set_id").alias("class"))
         open_keys = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
         placed = store.keep(placed.join(open_keys, "key"))
-        first = placed.selectExpr("key", "set_id as a", "n as n_a", "class as class_a", "row_number() over (partition by key order by set_id) as place")
+        first = placed.selectExpr(
+            "key", "set_id as a", "n as n_a", "own as own_a", "whole as whole_a", "class as class_a",
+            "row_number() over (partition by key order by own, set_id) as place")
         first = store.keep(first.where(F.col("place") <= leaders)).where(F.col("place") > passed).drop("place")
         if first.isEmpty():
             break
-        close = (F.col("a") < F.col("set_id")) & (F.col("class") != F.col("class_a")) & (100 * F.least("n", "n_a") >= threshold * F.greatest("n", "n_a"))
+        # A set that lists all its rare shingles has none of those that are alone in the other's lists.
+        most = F.expr("least(n - if(whole_a, own, 0), n_a - if(whole, own_a, 0))")
+        close = (F.struct("own_a", "a") < F.struct("own", "set_id")) & (F.col("class") != F.col("class_a")) & ((100 + threshold) * most >= threshold * (F.col("n") + F.col("n_a")))
         pairs = placed.join(first, "key").where(close).select("a", F.col("set_id").alias("b")).distinct()
         side = lambda x: sets.select(F.col("set_id").alias(x), F.col("doc").alias(f"doc_{x}"), F.col("n").alias(f"n_{x}"), F.col("histogram").alias(f"histogram_{x}"))
         pairs = store.keep(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_may_link(threshold), "a long, b long, doc_a long, doc_b long"))
 
-        lists, passed, leaders = placed.select("key", "set_id", "n"), leaders, leaders * MORE_LEADERS
+        lists, passed, leaders = placed.select(lists.columns), leaders, leaders * MORE_LEADERS
         if pairs.isEmpty():
             continue
 
@@ -264,6 +289,8 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", si
         shingles = store.keep(known.mapInPandas(_member_sets(size, share(members)), "set_id long, shingles binary"))
         side = lambda x: shingles.select(F.col("set_id").alias(x), F.col("shingles").alias(f"set_{x}"))
         new = store.keep(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_linked(threshold), "a long, b long").distinct())
+        if new.isEmpty():
+            continue
         links = new if links is None else links.union(new)
         labels = connect(links, store)
 
