@@ -141,6 +141,23 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_lifetime_value(views(spark, folder).fct_orders)
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed sales by month, category, city and age group, with all subtotals."""
+    return reports.sales_cube(views(spark, folder).linked)
+
+
+def next_products_bought(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products that buyers of each product most often order next."""
+    v = views(spark, folder)
+    return reports.next_products(v.fct_orders.join(v.raw_orders.select("order_id", "created_at"), "order_id"), 5)
+
+
+def restated_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked revenue of each day against that under the latest status delivered."""
+    v = views(spark, folder)
+    return reports.restated_revenue(v.fct_orders, ingest.normalize_order_ids(v.feeds.orders))
+
+
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty customers with the highest completed revenue."""
     v = views(spark, folder)

@@ -14,6 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_parents(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to the one parent row of their key.
+
+    One key may hold a large part of ``rows``.  Spark splits the partition that it
+    fills only if both sides were dealt out for this very join, and parents that
+    were grouped by the key before are not.  Matching the hash of the key as well
+    makes Spark deal them out again, which is cheap as parents are few.
+    """
+    right = parents.withColumn("_key_hash", F.hash(key)).withColumnRenamed(key, "_parent_key")
+    matches = (F.col(key) == F.col("_parent_key")) & (F.hash(key) == F.col("_key_hash"))
+    return rows.join(right, matches, how).drop("_parent_key", "_key_hash")
+
+
 def keys_absent(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Batch rows whose key is not stored in ``target``."""
     return batch.join(target.select(*key), list(key), "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesdock import schemas
+from salesdock.operators.keyed import join_parents
 
 FACT_COLUMNS = (
     "order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price",
@@ -50,13 +51,9 @@ def link_orders(
         "cost_price", F.col("link_from").alias("_p_from"),
     )
     cal = F.broadcast(calendar.select(F.col("date_id").alias("date_key"), F.col("full_date").alias("order_date")))
-    linked = (
-        valid.join(cust, "customer_id")
-        .where(_linkable(F.col("_c_from"), F.col("order_date"), linked_through))
-        .join(prod, "product_id")
-        .where(_linkable(F.col("_p_from"), F.col("order_date"), linked_through))
-        .join(cal, "order_date")
-    )
+    linked = join_parents(valid, cust, "customer_id").where(_linkable(F.col("_c_from"), F.col("order_date"), linked_through))
+    linked = join_parents(linked, prod, "product_id").where(_linkable(F.col("_p_from"), F.col("order_date"), linked_through))
+    linked = linked.join(cal, "order_date")
     cost = F.col("cost_price") * F.col("quantity")
     return linked.select(
         *[c for c in ("order_id", "customer_id", "product_id", "order_date", "quantity",

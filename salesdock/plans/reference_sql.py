@@ -518,7 +518,45 @@ SELECT order_id, CAST(load_id AS BIGINT) AS ignored_load_id, k_status AS kept_st
 FROM diffs WHERE changed <> ''
 QUALIFY row_number() OVER (PARTITION BY order_id, load_id ORDER BY n) = 1"""
 
+SALES_CUBE = BASE + """
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(category) = 0 THEN 'category' END,
+                 CASE WHEN grouping(city) = 0 THEN 'city' END, CASE WHEN grouping(age_group) = 0 THEN 'age_group' END) AS level,
+       month, category, city, age_group, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+       CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue, CAST(sum(profit) AS DECIMAL(18,2)) AS profit
+FROM (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM linked WHERE status = 'completed')
+GROUP BY CUBE (month, category, city, age_group) HAVING count(*) > 0"""
+
+NEXT_PRODUCTS_BOUGHT = BASE + f""",
+steps AS (
+  SELECT f.product_id, lead(f.product_id) OVER (PARTITION BY f.customer_id ORDER BY r.created_at, f.order_id) AS next_product_id
+  FROM fct f JOIN raw_orders r ON f.order_id = r.order_id WHERE f.status = 'completed'),
+counted AS (
+  SELECT product_id, next_product_id, count(*) AS times FROM steps WHERE product_id <> next_product_id GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY times DESC, next_product_id) AS rank,
+         CAST(sum(times) OVER (PARTITION BY product_id) AS BIGINT) AS pairs FROM counted)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, next_product_id, CAST(times AS BIGINT) AS times,
+       {_pct("times", "pairs")} AS share_pct
+FROM ranked WHERE rank <= 5"""
+
+RESTATED_DAILY_REVENUE = BASE + """,
+last_delivery AS (
+  SELECT order_id, status FROM (
+    SELECT order_id, status, row_number() OVER (
+      PARTITION BY order_id ORDER BY ingested_at DESC, load_id DESC, status DESC NULLS LAST) AS rn FROM orders_norm)
+  WHERE rn = 1)
+SELECT order_date AS report_date, CAST(count(*) FILTER (WHERE f.status IS DISTINCT FROM d.status) AS BIGINT) AS changed_orders,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE f.status = 'completed'), 0) AS DECIMAL(18,2)) AS booked_revenue,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE d.status = 'completed'), 0) AS DECIMAL(18,2)) AS restated_revenue,
+       restated_revenue - booked_revenue AS difference
+FROM fct f JOIN last_delivery d ON f.order_id = d.order_id
+GROUP BY order_date HAVING count(*) FILTER (WHERE f.status IS DISTINCT FROM d.status) > 0"""
+
 REFERENCE_SQL = {
+    "sales_cube": SALES_CUBE,
+    "next_products_bought": NEXT_PRODUCTS_BOUGHT,
+    "restated_daily_revenue": RESTATED_DAILY_REVENUE,
     "ingest_raw_orders": INGEST_RAW_ORDERS,
     "ingest_raw_customers": INGEST_RAW_CUSTOMERS,
     "ingest_raw_products": INGEST_RAW_PRODUCTS,

@@ -284,3 +284,65 @@ def mart_reconciliation(daily: DataFrame, products: DataFrame, segments: DataFra
     return out.withColumn(
         "balanced", F.col("product_revenue").eqNullSafe(net) & F.col("segment_revenue").eqNullSafe(net)
     )
+
+
+CUBE_DIMENSIONS = ("month", "category", "city", "age_group")
+
+
+def sales_cube(linked: DataFrame) -> DataFrame:
+    """Completed sales for every combination of month, category, city and age
+    group, with all subtotals.
+
+    ``level`` names the dimensions that a row is grouped by, so a NULL city is
+    told apart from a subtotal over cities.  Facts are first reduced to one row
+    per customer and combination.
+    """
+    done = linked.where(_status("completed")).withColumn("month", month_start("order_date"))
+    per_customer = done.groupBy(*CUBE_DIMENSIONS, "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"), F.sum("profit").alias("profit"))
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS])
+    cube = per_customer.cube(*CUBE_DIMENSIONS).agg(
+        level.alias("level"), F.sum("orders").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("revenue").cast(D18).alias("revenue"), F.sum("profit").cast(D18).alias("profit"))
+    # An empty input has no combination, so no grand total either.
+    return cube.where(F.col("orders") > 0).select("level", *CUBE_DIMENSIONS, "orders", "customers", "revenue", "profit")
+
+
+def next_products(facts: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` products that buyers of each product most often order next.
+
+    ``facts`` carries ``created_at``.  Orders are put in sequence within each
+    customer and day; then each day's last order is paired with the first one of
+    the customer's next day.  So no task gathers more of one customer than a day
+    of orders, or one row for each day.
+    """
+    done = facts.where(_status("completed")).select(
+        "customer_id", "order_date", "product_id", F.struct("created_at", "order_id").alias("at"))
+    in_day = Window.partitionBy("customer_id", "order_date").orderBy("at")
+    within = done.select("product_id", F.lead("product_id").over(in_day).alias("next_product_id"))
+    days = done.groupBy("customer_id", "order_date").agg(
+        F.min_by("product_id", "at").alias("first"), F.max_by("product_id", "at").alias("product_id"))
+    by_day = Window.partitionBy("customer_id").orderBy("order_date")
+    between = days.select("product_id", F.lead("first").over(by_day).alias("next_product_id"))
+    pairs = within.unionByName(between).where(F.col("next_product_id") != F.col("product_id"))
+    counted = pairs.groupBy("product_id", "next_product_id").agg(F.count(F.lit(1)).alias("times"))
+    of_product = Window.partitionBy("product_id")
+    ranked = counted.select(
+        "product_id", F.row_number().over(of_product.orderBy(F.col("times").desc(), "next_product_id")).alias("rank"),
+        "next_product_id", "times", count_pct("times", F.sum("times").over(of_product)).cast(schemas.PCT).alias("share_pct"))
+    return ranked.where(F.col("rank") <= n)
+
+
+def restated_revenue(facts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Days whose revenue changes when orders take the status of their last
+    delivery instead of the first one, with both revenues.
+
+    ``deliveries`` holds every delivery of an order, its id normalised."""
+    last = deliveries.groupBy("order_id").agg(F.max(F.struct("ingested_at", "load_id", "status")).alias("last"))
+    both = facts.join(last, "order_id").withColumn("final", F.col("last.status"))
+    revenue = lambda status: F.coalesce(F.sum(F.when(F.col(status) == "completed", F.col("total_amount"))), F.lit(0)).cast(D18)
+    per_day = both.groupBy(F.col("order_date").alias("report_date")).agg(
+        F.count_if(~F.col("final").eqNullSafe(F.col("status"))).alias("changed_orders"),
+        revenue("status").alias("booked_revenue"), revenue("final").alias("restated_revenue"))
+    return per_day.where(F.col("changed_orders") > 0).withColumn(
+        "difference", (F.col("restated_revenue") - F.col("booked_revenue")).cast(D18))

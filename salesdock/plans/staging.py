@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesdock import schemas
 from salesdock.functions import age_group, first_failing, pct_of, trim_spaces
 from salesdock.functions.calendar import CALENDAR_END, CALENDAR_START
+from salesdock.operators.keyed import join_parents
 
 ORDER_STATUSES = ("completed", "pending", "cancelled")
 
@@ -138,7 +139,7 @@ def flag_orders(orders: DataFrame, customer_ids: DataFrame, product_ids: DataFra
     """
     cust = customer_ids.select(F.col("customer_id"), F.lit(True).alias("_cust_known"))
     prod = product_ids.select(F.col("product_id"), F.lit(True).alias("_prod_known"))
-    joined = orders.join(cust, "customer_id", "left").join(prod, "product_id", "left")
+    joined = join_parents(join_parents(orders, cust, "customer_id", "left"), prod, "product_id", "left")
     out = joined.withColumn("total_amount", line_amount(F.col("quantity"), F.col("unit_price")))
     out = out.withColumn("order_date", F.to_date("created_at"))
     return _flag(out, order_rules(

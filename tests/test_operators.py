@@ -7,10 +7,10 @@ from decimal import Decimal as Dec
 from pyspark.sql import functions as F
 
 from salesdock.operators.dedup import first_by_key
-from salesdock.operators.keyed import insert_if_absent, upsert
+from salesdock.operators.keyed import insert_if_absent, join_parents, upsert
 from salesdock.operators.sampling import stratified_sample
 from salesdock.operators.surrogate import assign_keys, assign_keys_by_batch
-from salesdock.plans import history
+from salesdock.plans import history, reports
 from salesdock.sources import text_drop
 
 
@@ -162,3 +162,38 @@ def test_amounts_that_do_not_fit_are_listed(spark):
     orders = spark.createDataFrame(rows, "order_id string, customer_id string, quantity int, unit_price double")
     orders = orders.withColumn("unit_price", orders["unit_price"].cast("decimal(10,2)"))
     assert [(r.order_id, str(r.exact_amount)) for r in amount_overflows(orders).collect()] == [("a", "199999998.00")]
+
+
+def test_a_hot_key_is_split_between_tasks(spark):
+    """Half of all rows share one key; the parents were grouped by it before."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(0, 200_000, 1, 16).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000).alias("key"), "id")
+        parents = spark.range(3000).select((F.col("id") % 999).alias("key")).groupBy("key").count()
+        for how, want in (("inner", 199_800), ("left", 200_000)):
+            joined = join_parents(rows, parents, "key", how)
+            assert len(joined.collect()) == want
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_next_products_cross_days_and_skip_repeats(spark):
+    at = lambda day, hour: dt.datetime(2024, 1, day, hour)
+    rows = [("c", f"o{i}", p, at(d, h), "completed") for i, (p, d, h) in enumerate(
+        [("a", 1, 9), ("b", 1, 12), ("b", 3, 1), ("a", 3, 2), ("b", 7, 1), ("d", 9, 5)])]
+    rows += [("e", "p1", "a", at(1, 1), "completed"), ("e", "p2", "x", at(1, 2), "pending"), ("e", "p3", "d", at(2, 1), "completed")]
+    table = spark.createDataFrame(rows, "customer_id string, order_id string, product_id string, created_at timestamp, status string")
+    got = reports.next_products(table.withColumn("order_date", F.to_date("created_at"))).collect()
+    assert {(r.product_id, r["rank"]): (r.next_product_id, r.times, r.share_pct) for r in got} == {
+        ("a", 1): ("b", 2, Dec("66.67")), ("a", 2): ("d", 1, Dec("33.33")),
+        ("b", 1): ("a", 1, Dec("50.00")), ("b", 2): ("d", 1, Dec("50.00")),
+    }
