@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesdock.llm.words import mix, use_small_batches
+from salesdock.session import new_work_dir
 
 LEADING_TOKENS = 2
 FIELDS = 4
@@ -85,6 +86,10 @@ def drop_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
     row = F.xxhash64(F.col(doc_id), F.col(text))
     source = documents.select(row.alias("row"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("text is not null")
     lines = source.mapInPandas(_lines(min_tokens), "key long, row long, doc_id long, line int, first long, second long")
+    # Written once, as both the count of templates and the search for their lines read it.
+    path = new_work_dir(documents.sparkSession, "lines")
+    lines.write.parquet(path)
+    lines = documents.sparkSession.read.schema(lines.schema).parquet(path)
     recurring = lines.groupBy("key").agg(
         F.min("doc_id").alias("keeper"), *[f(c).alias(f"{n}_{c}") for c in ("first", "second") for n, f in (("low", F.min), ("high", F.max))],
     ).where("low_first < high_first and low_second < high_second").select("key", "keeper")
