@@ -5,10 +5,10 @@ leading tokens.  What follows is generalised there: tokens with digits are
 variable, and so is any one quarter of the remaining line, so lines that differ
 in one field (a name, a place) fall under one template.
 
-A template recurs when it is found in documents that differ otherwise.  Two small
-fingerprints of each document tell that: exact and near copies of a document
-agree in them and do not make their own lines recur.  The document with the
-smallest id keeps its line; all others lose theirs.
+A template recurs when it is found in two documents that are not copies of each
+other.  Exact and near copies form classes (``similar_sets``), and a template that
+stays within one class does not recur.  The class of the document with the smallest
+id keeps its lines, so that its members remain copies; all others lose theirs.
 
 Lines under ``min_tokens`` tokens stay.  A null text stays null.  Documents
 without an id never keep a recurring line.  Equal rows are treated alike.
@@ -19,19 +19,20 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesdock.llm.words import mix, use_small_batches
+from salesdock.llm import similar_sets
+from salesdock.llm.words import use_small_batches
 from salesdock.session import new_work_dir
 
 LEADING_TOKENS = 2
 FIELDS = 4
 MIN_TOKENS = 3
 GENERAL_TOKENS = 8  # shorter lines vary in tokens with digits only
+COPY_SHINGLE_WORDS, COPY_THRESHOLD = 5, 80  # what near copies of a document are
 _DIGIT = re.compile(rb"[0-9]")
 
 
@@ -54,26 +55,14 @@ def template_keys(line: bytes, min_tokens: int) -> list[int]:
     return [k - (1 << 63) for k in keys]
 
 
-def fingerprints(text: bytes) -> tuple[int, int]:
-    """Two least hashes over the stretches of 24 bytes that begin at words."""
-    raw = np.frombuffer(text + b" " * 24, np.uint8)
-    begins = np.flatnonzero((raw[1:-24] > 32) & (raw[:-25] <= 32)) + 1 if len(raw) > 25 else np.zeros(0, np.int64)
-    begins = np.append(begins, 0)
-    view = np.lib.stride_tricks.sliding_window_view(raw, 24)[begins].copy().view(np.uint64)
-    codes = mix(mix(view[:, 0]) * np.uint64(3) + mix(view[:, 1]) * np.uint64(5) + view[:, 2])
-    return int(codes.min() >> np.uint64(1)), int(mix(codes).min() >> np.uint64(1))
-
-
 def _lines(min_tokens: int):
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for row, doc, text in zip(batch["row"], batch["doc_id"], batch["text"], strict=True):
-                raw = text.encode("utf-8", "surrogatepass")
-                first, second = fingerprints(raw)
-                for at, line in enumerate(raw.split(b"\n")):
-                    out.extend((key, row, doc, at, first, second) for key in template_keys(line, min_tokens))
-            yield pd.DataFrame(out, columns=["key", "row", "doc_id", "line", "first", "second"]).astype({"doc_id": "Int64"})
+                for at, line in enumerate(text.encode("utf-8", "surrogatepass").split(b"\n")):
+                    out.extend((key, row, doc, at) for key in template_keys(line, min_tokens))
+            yield pd.DataFrame(out, columns=["key", "row", "doc_id", "line"]).astype({"doc_id": "Int64"})
 
     return lines
 
@@ -81,20 +70,29 @@ def _lines(min_tokens: int):
 def drop_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_tokens: int = MIN_TOKENS) -> DataFrame:
     """The documents with ``text`` freed of recurring lines, and the number of
     lines that each lost as ``dropped_lines``; all other columns stay."""
-    use_small_batches(documents.sparkSession)
+    spark = documents.sparkSession
+    use_small_batches(spark)
     # The row key is the same whenever a row is read; equal rows share it.
     row = F.xxhash64(F.col(doc_id), F.col(text))
     source = documents.select(row.alias("row"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("text is not null")
-    lines = source.mapInPandas(_lines(min_tokens), "key long, row long, doc_id long, line int, first long, second long")
-    # Written once, as both the count of templates and the search for their lines read it.
-    path = new_work_dir(documents.sparkSession, "lines")
-    lines.write.parquet(path)
-    lines = documents.sparkSession.read.schema(lines.schema).parquet(path)
-    recurring = lines.groupBy("key").agg(
-        F.min("doc_id").alias("keeper"), *[f(c).alias(f"{n}_{c}") for c in ("first", "second") for n, f in (("low", F.min), ("high", F.max))],
-    ).where("low_first < high_first and low_second < high_second").select("key", "keeper")
-    dropped = lines.select("key", "row", "doc_id", "line").join(recurring, "key").groupBy("row", "line").agg(
-        F.max(F.coalesce(F.col("doc_id") != F.col("keeper"), F.lit(True))).alias("drop")).where("drop")
+
+    def keep(table: DataFrame, label: str) -> DataFrame:
+        """Written once, as it is read more than once."""
+        path = new_work_dir(spark, label)
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    lines = keep(source.mapInPandas(_lines(min_tokens), "key long, row long, doc_id long, line int"), "lines")
+    shared = lines.groupBy("key").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("key")
+    # Classes go by row, as ids may be missing or repeat.
+    classes = similar_sets.classes(source.select("row", "text"), "row", "text", COPY_SHINGLE_WORDS, COPY_THRESHOLD)
+    classes = classes.select("row", F.col("component_id").alias("class")).distinct()
+    lines = keep(lines.join(shared, "key").join(classes, "row"), "shared-lines")
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "class")))
+    recurring = lines.groupBy("key").agg(first["class"].alias("keeper"), F.min("class").alias("low"), F.max("class").alias("high"))
+    recurring = recurring.where("low < high").select("key", "keeper")
+    dropped = lines.join(recurring, "key").groupBy("row", "line").agg(
+        F.max(F.col("doc_id").isNull() | (F.col("class") != F.col("keeper"))).alias("drop")).where("drop")
     dropped = dropped.groupBy("row").agg(F.collect_set("line").alias("gone")).select(F.col("row").alias("changed_row"), "gone")
 
     kept = [F.col(f"document.`{c}`").alias(c) for c in documents.columns if c not in (text, "dropped_lines")]

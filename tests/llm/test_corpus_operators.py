@@ -36,6 +36,21 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert line_templates.drop_recurring_lines(table.where("false")).count() == 0
 
 
+def test_near_copies_keep_their_lines_until_one_is_left(spark):
+    rng = np.random.default_rng(6)
+    words = prose(rng, 300).split()
+    rows = []
+    for i in range(300):
+        copy = list(words)
+        for at in rng.integers(0, 300, 3 if i else 0):
+            copy[at] = f"new{'abcdefghij'[rng.integers(10)]}"
+        rows.append((i, "\n".join(" ".join(copy[k : k + 30]) for k in range(0, 300, 30))))
+    table = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    cleaned = corpus_pipeline.drop_recurring_lines(spark, table, "")
+    assert {(r.doc_id, r.text) for r in cleaned.collect()} == set(rows)
+    assert [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_class(spark, cleaned, "").collect()] == rows[:1]
+
+
 def linked_classes(rows, size, threshold):
     sets, lists = {}, defaultdict(list)
     for i, text in rows:
