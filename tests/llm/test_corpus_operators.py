@@ -51,6 +51,16 @@ def test_near_copies_keep_their_lines_until_one_is_left(spark):
     assert [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_class(spark, cleaned, "").collect()] == rows[:1]
 
 
+def test_passages_of_two_documents_recur(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for pair in range(20):
+        passage = prose(rng, 60)
+        rows += [(2 * pair + i, f"{prose(rng, 90)}\n{passage}") for i in range(2)]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: text.split("\n")[0] if i % 2 else text for i, text in rows}
+
+
 def linked_classes(rows, size, threshold):
     sets, lists = {}, defaultdict(list)
     for i, text in rows:
