@@ -3,7 +3,8 @@
 A line goes down a tree of fixed depth: by its number of tokens, then by its
 leading tokens.  What follows is generalised there: tokens with digits are
 variable, and so is any one quarter of the remaining line, so lines that differ
-in one field (a name, a place) fall under one template.
+in one field (a name, a place) fall under one template.  A template keeps at least
+``CONSTANT_WORDS`` words, so rows of numbers are compared as they are.
 
 A template recurs when it is found in two documents that are not copies of each
 other.  Exact and near copies form classes (``similar_sets``), and a template that
@@ -32,8 +33,15 @@ LEADING_TOKENS = 2
 FIELDS = 4
 MIN_TOKENS = 3
 GENERAL_TOKENS = 8  # shorter lines vary in tokens with digits only
+CONSTANT_WORDS = 3
 COPY_SHINGLE_WORDS, COPY_THRESHOLD = 5, 80  # what near copies of a document are
 _DIGIT = re.compile(rb"[0-9]")
+_LETTER = re.compile(r"[^\W\d_]")
+
+
+def _words(tokens: list[bytes]) -> int:
+    """How many of the tokens are constant and hold a letter."""
+    return sum(t != b"\0" and bool(_LETTER.search(t.decode("utf-8", "replace"))) for t in tokens)
 
 
 def template_keys(line: bytes, min_tokens: int) -> list[int]:
@@ -42,15 +50,21 @@ def template_keys(line: bytes, min_tokens: int) -> list[int]:
     count = len(tokens)
     if count < min_tokens:
         return []
+    words = count
     if _DIGIT.search(line):
-        tokens = [b"\0" if _DIGIT.search(t) else t for t in tokens]
+        general = [b"\0" if _DIGIT.search(t) else t for t in tokens]
+        words = _words(general)
+        if words >= CONSTANT_WORDS:
+            tokens = general
     leaf = b"%d " % count + b" ".join(tokens[:LEADING_TOKENS])
     rest = tokens[LEADING_TOKENS:]
     keys = [xxhash.xxh3_64_intdigest(b"%b\n%b" % (leaf, b" ".join(rest)))]
-    if count >= GENERAL_TOKENS:
+    if count >= GENERAL_TOKENS and words >= CONSTANT_WORDS:
         cuts = [len(rest) * i // FIELDS for i in range(FIELDS + 1)]
         fields = [b" ".join(rest[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
         for i in range(FIELDS):
+            if words < count and words - _words(rest[cuts[i] : cuts[i + 1]]) < CONSTANT_WORDS:
+                continue
             keys.append(xxhash.xxh3_64_intdigest(b"%b\n%d\n%b" % (leaf, i, b"\n".join(fields[:i] + fields[i + 1 :]))))
     return [k - (1 << 63) for k in keys]
 

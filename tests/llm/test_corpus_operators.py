@@ -61,6 +61,17 @@ def test_passages_of_two_documents_recur(spark):
     assert got == {i: text.split("\n")[0] if i % 2 else text for i, text in rows}
 
 
+def test_rows_of_numbers_stay(spark):
+    rng = np.random.default_rng(8)
+    number = lambda: str(rng.integers(10**6))
+    rows = []
+    for i in range(8):
+        table = [" ".join(number() for _ in range(n)) for n in (3, 5, 9, 12)] + [f"| {number()} | {number()} |", f"total {number()} {number()}"]
+        rows.append((i, "\n".join([prose(rng, 40), *table])))
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in got} == set(rows)
+
+
 def linked_classes(rows, size, threshold):
     sets, lists = {}, defaultdict(list)
     for i, text in rows:
