@@ -31,10 +31,13 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
+    """Keep the document with the smallest id of each class of near copies, once
+    if its row repeats.  Rows without an id all stay."""
     classes = similar_sets.classes(docs, size=5, threshold=80)
     copies = classes.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(copies, "doc_id", "left_anti")
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return left.withColumn("unnamed", unnamed).dropDuplicates(["doc_id", "text", "unnamed"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -195,6 +195,13 @@ def test_probabilities_after_a_context_sum_to_at_most_one():
         assert 0.9 < total <= 1.001
 
 
+def test_repeated_rows_are_left_once(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (2, "four five six"), (3, None), (3, None), (None, "no id"), (None, "no id")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_class(spark, table, "").collect())
+    assert got == {(1, "one two three"): 1, (2, "four five six"): 1, (3, None): 1, (None, "no id"): 2}
+
+
 def test_pipeline_runs_on_odd_rows(spark):
     got = corpus_pipeline.run(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
     assert got.where("not round_trip").count() == 0 and got.count() > 50
