@@ -44,29 +44,22 @@ _BITS = 21
 _MASK = (1 << _BITS) - 1
 
 
-def _frequent_in_segments(share: float):
-    """Counts of words that hold at least half of ``share`` of a stretch of
-    texts.  A word with ``share`` of all tokens is found with at least half of
-    its occurrences."""
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of all words of a stretch of texts, and of its tokens (null)."""
+    counts: Counter[bytes] = Counter()
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[bytes] = Counter()
-
-        def flush() -> pd.DataFrame:
-            total = counts.total()
-            kept = [(w, n) for w, n in counts.items() if n > share / 2 * total]
-            counts.clear()
-            return pd.DataFrame([*kept, (None, total)], columns=["word", "n"])
-
-        for batch in batches:
-            for text in batch["text"]:
-                counts.update(raw_words(text))
-                counts[END] += 1
-                if len(counts) > SEGMENT_WORDS:
-                    yield flush()
-        yield flush()
+    def flush() -> pd.DataFrame:
+        found = pd.DataFrame([*counts.items(), (None, counts.total())], columns=["word", "n"])
+        counts.clear()
+        return found
 
-    return count
+    for batch in batches:
+        for text in batch["text"]:
+            counts.update(raw_words(text))
+            counts[END] += 1
+            if len(counts) > SEGMENT_WORDS:
+                yield flush()
+    yield flush()
 
 
 def _ids(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
@@ -76,9 +69,9 @@ def _ids(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
     return ids
 
 
-def _count_ngrams(share: float, lexicon):
-    """Counts of single words (exact) and of pairs and triples of known words
-    (those seen at least twice, and above half of ``share``, in a stretch)."""
+def _count_ngrams(lexicon):
+    """Counts of single words, and of pairs and triples of known words, in each
+    stretch of texts.  All are kept: a phrase may occur once in each stretch."""
 
     def tally(stretch: list[np.ndarray]) -> Iterator[pd.DataFrame]:
         ids = np.concatenate([np.zeros(1, np.int64), *stretch])
@@ -86,10 +79,9 @@ def _count_ngrams(share: float, lexicon):
         pairs = ids[:-1][(ids[:-1] >= 0) & (ids[1:] >= 0)] << _BITS | ids[1:][(ids[:-1] >= 0) & (ids[1:] >= 0)]
         inner = (a >= 0) & (b > 0) & (c >= 0)  # none across the end of a text
         triples = a[inner] << 2 * _BITS | b[inner] << _BITS | c[inner]
-        for order, keys, least in ((1, ids[1:], 0), (2, pairs, 1), (3, triples, 1)):
+        for order, keys in ((1, ids[1:]), (2, pairs), (3, triples)):
             found, n = np.unique(keys, return_counts=True)
-            kept = n > max(least, share / 2 * len(ids) if least else 0)
-            yield pd.DataFrame({"size": order, "gram": found[kept], "n": n[kept]})
+            yield pd.DataFrame({"size": order, "gram": found, "n": n})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, stretch, size = lexicon.value, [], 0
@@ -221,13 +213,13 @@ def rest_of(backoff: np.ndarray, states: np.ndarray) -> np.ndarray:
 def fit(texts: DataFrame, share: float = SHARE) -> Automaton:
     """Count the n-grams of all ``texts`` (text) and compile them."""
     spark = texts.sparkSession
-    found = texts.mapInPandas(_frequent_in_segments(share), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).persist()
+    found = texts.mapInPandas(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).persist()
     total = found.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
     frequent = found.where(F.col("word").isNotNull() & (F.col("n") >= max(2, share / 2 * total))).select("word").toPandas()
     found.unpersist()
     words = [END, *sorted({bytes(w) for w in frequent["word"]} - {END})]
     lexicon = spark.sparkContext.broadcast({w: i for i, w in enumerate(words)})
-    grams = texts.mapInPandas(_count_ngrams(share, lexicon), "size int, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n"))
+    grams = texts.mapInPandas(_count_ngrams(lexicon), "size int, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n"))
     grams = grams.where((F.col("size") == 1) | (F.col("n") >= max(2, share * total))).toPandas().sort_values(["size", "gram"])
     by_size = {k: (g["gram"].to_numpy(np.int64), g["n"].to_numpy(np.int64)) for k, g in grams.groupby("size")}
     none = (np.zeros(0, np.int64), np.zeros(0, np.int64))

@@ -181,6 +181,12 @@ def test_language_model_scores(spark):
     assert all(r.n_known == 0 and math.isfinite(r.score) for r in none)
 
 
+def test_scores_do_not_depend_on_partitions(spark):
+    table = spark.createDataFrame([(i, f"grey cats sleep n{i}") for i in range(16)], "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in backoff_model.score(t, learned=F.lit(True)).collect()} for t in (table.coalesce(1), table.repartitionByRange(16, "doc_id")))
+    assert one == pytest.approx(many)
+
+
 def test_probabilities_after_a_context_sum_to_at_most_one():
     bits = backoff_model._BITS
     words, counts = [b"", b"a", b"b"], np.array([10, 20, 30])
