@@ -187,6 +187,32 @@ def test_scores_do_not_depend_on_partitions(spark):
     assert one == pytest.approx(many)
 
 
+def plain_scores(texts):
+    """log10 probability of each text under the pairs and triples seen twice or more."""
+    tokens = [["", *t.split(), ""] for t in texts]
+    n = Counter(tuple(t[i : i + k]) for t in tokens for k in (1, 2, 3) for i in range(k == 1, len(t) - k + 1))
+    n = {g: c for g, c in n.items() if len(g) == 1 or c >= 2}
+    total, kinds = sum(c for g, c in n.items() if len(g) == 1), sum(len(g) == 1 for g in n)
+    parts = {g: (c - 0.5) / n[g[:-1]] for g, c in n.items() if len(g) > 1}
+    rest = defaultdict(lambda: 1.0)
+    for g, part in parts.items():
+        rest[g[:-1]] -= part
+
+    def p(g):
+        return (n[g] + 0.1) / (total + 0.1 * (kinds + 1)) if len(g) == 1 else parts.get(g, 0) + rest[g[:-1]] * p(g[1:])
+
+    return [sum(math.log10(p(tuple(t[max(0, i - 2) : i + 1]))) for i in range(1, len(t))) for t in tokens]
+
+
+@pytest.mark.parametrize("share", [1e-6, 0.01, 0.5])
+def test_rare_phrases_count_whatever_is_broadcast(spark, share):
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{int(x)}" for x in rng.geometric(0.15, rng.integers(0, 30))) for _ in range(80)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in backoff_model.score(table, learned=F.lit(True), share=share).collect()}
+    assert [got[i] for i in range(80)] == pytest.approx(plain_scores(texts))
+
+
 def test_probabilities_after_a_context_sum_to_at_most_one():
     bits = backoff_model._BITS
     words, counts = [b"", b"a", b"b"], np.array([10, 20, 30])
