@@ -18,6 +18,7 @@ from salesdock.llm import (
     similar_sets,
     source_mixture,
     token_archive,
+    toxicity,
 )
 from salesdock.session import new_work_dir
 
@@ -65,6 +66,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a model that learns from three quarters of the
+    labelled ones; ``held_out`` marks the last quarter."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _fold("doc_id", 4) == 2
+    model = toxicity.fit(documents, _table(spark, folder, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth one."""
     vectors = _table(spark, folder, "embeddings").select(
