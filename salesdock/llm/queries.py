@@ -17,6 +17,7 @@ from salesdock.llm import (
     quality_rules,
     similar_sets,
     source_mixture,
+    token_alignment,
     token_archive,
     toxicity,
 )
@@ -94,6 +95,20 @@ def coded_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(codec.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens that a byte-level and a piece tokenizer make of every document,
+    and rate its links by how many documents link the same two ids."""
+    found = token_alignment.align(
+        _table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    work = new_work_dir(spark, "alignment")
+    found.withColumn("groups_sha256", digest).drop("groups").write.parquet(f"{work}/texts")
+    aligned = spark.read.parquet(f"{work}/texts")
+    token_alignment.correspondence(aligned).write.parquet(f"{work}/pairs")
+    rated = token_alignment.support(aligned, spark.read.parquet(f"{work}/pairs"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under a word model of nine tenths of them,
     beside that of its single words; ``held_out`` marks the last tenth."""
