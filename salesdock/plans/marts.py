@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesdock import schemas
 from salesdock.functions import exact_mean, pct_of
@@ -22,7 +23,7 @@ def _status_is(value: str):
     return F.col("status") == F.lit(value)
 
 
-def daily_revenue(facts: DataFrame, days: DataFrame) -> DataFrame:
+def daily_revenue(facts: DataFrame, days: DataFrame, schema: T.StructType = schemas.MART_DAILY_REVENUE) -> DataFrame:
     """One row per day of ``days`` (column ``report_date``), days without facts
     included: four zero counts and NULL measures.
 
@@ -50,10 +51,10 @@ def daily_revenue(facts: DataFrame, days: DataFrame) -> DataFrame:
         count_pct(F.col("cancelled_orders"), F.col("total_orders")).alias("cancel_rate"),
         "avg_order_value",
     )
-    return schemas.conform(out, schemas.MART_DAILY_REVENUE)
+    return schemas.conform(out, schema)
 
 
-def product_performance(linked: DataFrame) -> DataFrame:
+def product_performance(linked: DataFrame, schema: T.StructType = schemas.MART_PRODUCT_PERFORMANCE) -> DataFrame:
     """Per day and product, over completed facts: units, revenue, profit, margin.
 
     ``linked`` carries ``product_name`` and ``category`` from the product
@@ -63,16 +64,16 @@ def product_performance(linked: DataFrame) -> DataFrame:
         F.col("order_date").alias("report_date"), "product_id", "product_name", "category"
     ).agg(
         F.sum("quantity").alias("units_sold"),
-        F.sum("total_amount").cast(schemas.MONEY_SUM).alias("revenue"),
-        F.sum("profit").cast(schemas.MONEY_SUM).alias("profit"),
+        F.sum("total_amount").cast(schema["revenue"].dataType).alias("revenue"),
+        F.sum("profit").cast(schema["profit"].dataType).alias("profit"),
     )
     out = grouped.withColumn(
         "profit_margin", pct_of(F.col("profit"), F.col("revenue"), limit="999.99")
     )
-    return schemas.conform(out, schemas.MART_PRODUCT_PERFORMANCE)
+    return schemas.conform(out, schema)
 
 
-def customer_segments(linked: DataFrame) -> DataFrame:
+def customer_segments(linked: DataFrame, schema: T.StructType = schemas.MART_CUSTOMER_SEGMENTS) -> DataFrame:
     """Per day, city and age group, over completed facts: distinct customers,
     orders, exact average order value and revenue.  A NULL city is its own
     segment.  Customers are counted as versions: a customer id with its
@@ -85,4 +86,4 @@ def customer_segments(linked: DataFrame) -> DataFrame:
         exact_mean("total_amount").alias("avg_order_value"),
         F.sum("total_amount").alias("total_revenue"),
     )
-    return schemas.conform(out, schemas.MART_CUSTOMER_SEGMENTS)
+    return schemas.conform(out, schema)

@@ -553,6 +553,44 @@ SELECT order_date AS report_date, CAST(count(*) FILTER (WHERE f.status IS DISTIN
 FROM fct f JOIN last_delivery d ON f.order_id = d.order_id
 GROUP BY order_date HAVING count(*) FILTER (WHERE f.status IS DISTINCT FROM d.status) > 0"""
 
+LOAD_ALL_SOURCES = BASE + f""",
+dropped AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY source_file, line_no) AS place FROM ({CONFORM_ORDER_DROP}))
+  WHERE place = 1 AND order_id NOT IN (SELECT order_id FROM raw_orders)),
+all_orders AS (
+  SELECT 'feed' AS source, order_id, customer_id, product_id, quantity, unit_price, status, created_date AS order_date FROM raw_orders
+  UNION ALL SELECT 'drop', order_id, customer_id, product_id, quantity, unit_price, status, CAST(created_at AS DATE) FROM dropped),
+valid_orders AS (
+  SELECT * FROM all_orders
+  WHERE order_date BETWEEN DATE '2024-01-01' AND DATE '2026-12-31' AND coalesce(quantity > 0, TRUE) AND coalesce(unit_price > 0, TRUE)
+    AND coalesce(status IN ('completed', 'pending', 'cancelled'), TRUE)
+    AND customer_id IN (SELECT customer_id FROM raw_customers) AND product_id IN (SELECT product_id FROM raw_products)),
+changes AS (
+  SELECT *, {AGE_GROUP} AS age_group, CAST(changed_at AS DATE) AS day
+  FROM (SELECT lower(trim(customer_id, ' ')) AS customer_id, trim(full_name, ' ') AS full_name, lower(trim(email, ' ')) AS email, city, age, changed_at
+        FROM customer_updates WHERE changed_at IS NOT NULL)
+  WHERE full_name <> '' AND coalesce(contains(email, '@'), TRUE) AND coalesce(age BETWEEN 16 AND 100, TRUE)),
+customer_days AS (
+  SELECT customer_id, valid_from AS day, city, NULL AS changed_at, NULL AS email, NULL AS full_name FROM dim_customers
+  UNION ALL SELECT c.customer_id, c.day, c.city, c.changed_at, c.email, c.full_name
+  FROM changes c JOIN dim_customers d ON c.customer_id = d.customer_id AND c.day >= d.valid_from),
+customer_states AS (
+  SELECT customer_id, day, city FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, day
+    ORDER BY changed_at DESC NULLS LAST, city NULLS FIRST, email NULLS FIRST, full_name NULLS FIRST) AS place FROM customer_days) WHERE place = 1),
+product_changes AS (
+  SELECT p.product_id, r.created_at AS changed, 0 AS is_update, p.sell_price, p.cost_price FROM dim_products p JOIN raw_products r ON p.product_id = r.product_id
+  UNION ALL SELECT lower(trim(product_id, ' ')), updated_at, 1, sell_price, cost_price FROM product_updates),
+product_states AS (
+  SELECT product_id, CAST(changed AS DATE) AS day, cost_price FROM (SELECT *, row_number() OVER (PARTITION BY product_id, CAST(changed AS DATE)
+    ORDER BY changed DESC, is_update DESC, sell_price DESC NULLS LAST, cost_price DESC NULLS LAST) AS place FROM product_changes) WHERE place = 1)
+SELECT o.order_id, o.source, o.order_date, o.customer_id, c.city, o.product_id, o.quantity,
+  CAST(o.quantity * o.unit_price AS DECIMAL(20,2)) AS total_amount, CAST(o.quantity * p.cost_price AS DECIMAL(20,2)) AS cost_amount,
+  CAST(o.quantity * o.unit_price - o.quantity * p.cost_price AS DECIMAL(20,2)) AS profit, o.status
+FROM valid_orders o
+ASOF JOIN customer_states c ON o.customer_id = c.customer_id AND o.order_date >= c.day
+ASOF JOIN product_states p ON o.product_id = p.product_id AND o.order_date >= p.day
+"""
+
 REFERENCE_SQL = {
     "sales_cube": SALES_CUBE,
     "next_products_bought": NEXT_PRODUCTS_BOUGHT,
