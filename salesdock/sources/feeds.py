@@ -51,3 +51,13 @@ class Feeds:
     @property
     def order_drop_text(self) -> DataFrame:
         return self.read("order_drop_text")
+
+
+class DeliveryFeeds(Feeds):
+    """Only the orders, customers and products that a folder delivers, without text
+    orders and change feeds."""
+
+    def read(self, name: str) -> DataFrame:
+        if name in ("order_feed", "customer_feed", "product_feed"):
+            return super().read(name)
+        return self.spark.createDataFrame([], schemas.FEEDS[name])
