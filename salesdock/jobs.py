@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesdock.operators import keyed, sampling, surrogate
-from salesdock.plans import changes, dimensions, estimates, history, ingest, quality, reports, staging
+from salesdock.plans import changes, dimensions, estimates, facts, history, ingest, quality, reports, staging
 from salesdock.plans.views import WarehouseViews
 from salesdock.sources import text_drop
 from salesdock.sources.feeds import Feeds
@@ -219,6 +219,12 @@ def amount_overflows(spark: SparkSession, folder: str) -> DataFrame:
     return staging.amount_overflows(views(spark, folder).raw_orders)
 
 
+def cost_overflows(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts whose cost or profit was too large to store, with the exact values."""
+    v = views(spark, folder)
+    return facts.cost_overflows(v.fct_orders, v.dim_products)
+
+
 def validation_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows per table and validation outcome."""
     v = views(spark, folder)

@@ -68,3 +68,13 @@ def link_orders(
 def natural_facts(linked: DataFrame) -> DataFrame:
     """Fact rows with natural keys in place of surrogates."""
     return linked.select(*FACT_COLUMNS)
+
+
+def cost_overflows(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Facts whose cost or profit does not fit ``decimal(10,2)``.  They keep a NULL there,
+    which sums leave out; this lists them with the values that they should have had."""
+    known = join_parents(facts, products.select("product_id", "cost_price"), "product_id")
+    cost = F.col("quantity") * F.col("cost_price")
+    exact = known.withColumn("exact_cost", cost).withColumn("exact_profit", F.col("quantity") * F.col("unit_price") - cost)
+    lost = [F.col(value).isNotNull() & F.col(stored).isNull() for value, stored in (("exact_cost", "cost_amount"), ("exact_profit", "profit"))]
+    return exact.where(lost[0] | lost[1]).select("order_id", "product_id", "quantity", "unit_price", "cost_price", "exact_cost", "exact_profit")

@@ -197,3 +197,13 @@ def test_next_products_cross_days_and_skip_repeats(spark):
         ("a", 1): ("b", 2, Dec("66.67")), ("a", 2): ("d", 1, Dec("33.33")),
         ("b", 1): ("a", 1, Dec("50.00")), ("b", 2): ("d", 1, Dec("50.00")),
     }
+
+
+def test_costs_too_large_to_store_are_listed(spark):
+    from salesdock.plans.facts import cost_overflows
+
+    products = spark.createDataFrame([("p", Dec("99999999.00")), ("q", None)], "product_id string, cost_price decimal(10,2)")
+    columns = "order_id string, product_id string, quantity int, unit_price decimal(10,2), cost_amount decimal(10,2), profit decimal(10,2)"
+    facts = spark.createDataFrame([
+        ("a", "p", 2, Dec("1.00"), None, None), ("b", "p", 1, Dec("1.00"), Dec("99999999.00"), Dec("-99999998.00")), ("c", "q", 2, Dec("1.00"), None, None)], columns)
+    assert [(r.order_id, str(r.exact_cost), str(r.exact_profit)) for r in cost_overflows(facts, products).collect()] == [("a", "199999998.00", "-199999996.00")]
