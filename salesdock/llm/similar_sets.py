@@ -41,7 +41,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesdock.llm.words import mix, use_small_batches, word_codes
+from salesdock.llm.words import MEMO_LIMIT, mix, use_small_batches, word_codes
 from salesdock.session import new_work_dir
 
 SHINGLE_WORDS = 4
@@ -139,17 +139,30 @@ def signatures(shingles: np.ndarray, common: np.ndarray, boundary: int, threshol
 
 
 def _list_entries(size: int, threshold: int, boundary: int, common):
+    """A row for each key of each set.  The lowest bit of a key says whether it is a
+    shingle that is not common; ``about`` holds how many of these the set lists, times
+    two, plus whether they are all that it has."""
+
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()  # copies within the task need no rows of their own
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                sets = [shingle_set(text, size) for text in batch["text"].iloc[at : at + 1000]]
-                keys, rare, whole = zip(*(signatures(x, common.value, boundary, threshold) for x in sets), strict=True)
+                sets = {_set_id(x): x for x in (shingle_set(text, size) for text in batch["text"].iloc[at : at + 1000])}
+                new = [(i, x) for i, x in sets.items() if i not in seen]
+                if not new:
+                    continue
+                if len(seen) >= MEMO_LIMIT:
+                    seen.clear()
+                seen.update(sets)
+                keys, rare, whole = zip(*(signatures(x, common.value, boundary, threshold) for _, x in new), strict=True)
                 lengths = [len(k) for k in keys]
                 left = np.repeat(np.cumsum(lengths), lengths) - np.arange(sum(lengths))
+                is_rare = (left <= np.repeat(rare, lengths)).astype(np.uint64)
                 yield pd.DataFrame({
-                    "key": np.concatenate(keys).view(np.int64), "set_id": np.repeat(np.array([_set_id(x) for x in sets], np.int64), lengths),
-                    "n": np.repeat([len(x) for x in sets], lengths), "rare": np.repeat(rare, lengths),
-                    "is_rare": left <= np.repeat(rare, lengths), "whole": np.repeat(whole, lengths),
+                    "key": (np.concatenate(keys) & ~np.uint64(1) | is_rare).view(np.int64),
+                    "set_id": np.repeat(np.array([i for i, _ in new], np.int64), lengths),
+                    "n": np.repeat([len(x) for _, x in new], lengths),
+                    "about": np.repeat(np.array(rare, np.int64) * 2 + np.array(whole, np.int64), lengths),
                 })
 
     return entries
@@ -242,17 +255,21 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     sizes = {r.n: r["count"] for r in sets.where(F.col("n") <= LARGEST_SMALL).groupBy("n").count().collect()}
 
     known = texts.where(F.col("doc_id").isNotNull())
-    entries = store.keep(known.mapInPandas(
-        _list_entries(size, threshold, choose_boundary(sizes, threshold), share(common)),
-        "key long, set_id long, n long, rare long, is_rare boolean, whole boolean"))
-    shared = entries.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
-    lists = store.keep(entries.join(shared, "key").distinct())
-    own = lists.groupBy("set_id").agg((F.first("rare") - F.count_if("is_rare")).alias("own"))
-    lists = lists.select("key", "set_id", "n", "whole").join(own, "set_id")
+    # Dealt out by key once: the lists with several sets and their members come from the same shuffle.
+    entries = known.mapInPandas(
+        _list_entries(size, threshold, choose_boundary(sizes, threshold), share(common)), "key long, set_id long, n long, about long").repartition("key")
+    shared = entries.groupBy("key").agg(
+        F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.min("n").alias("least"), F.min(F.expr("about & 1")).alias("all_whole"))
+    lists = store.keep(entries.join(shared.where("low < high").select("key", "least", "all_whole"), "key").distinct())
+    own = lists.groupBy("set_id").agg((F.expr("shiftright(first(about), 1)") - F.count_if(F.expr("key & 1 = 1"))).alias("own"))
+    # Near copies share many lists; of those with the same members one is enough.
+    members = lists.groupBy("key").agg(
+        F.count("set_id").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("sum"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("other_sum"))
+    different = members.groupBy("members", "sum", "other_sum").agg(F.min("key").alias("key")).select("key")
+    lists = lists.join(different, "key").join(own, "set_id").withColumn("whole", F.expr("about & 1 = 1"))
     # A set leaves a list where its own shingles rule out a link with any size there.
-    sized = lists.groupBy("key").agg(F.min("n").alias("least"), F.min("whole").alias("all_whole"))
-    may_link = ~F.col("all_whole") | ((100 + threshold) * (F.col("n") - F.col("own")) >= threshold * (F.col("n") + F.col("least")))
-    lists = store.keep(lists.join(sized, "key").where(may_link).select("key", "set_id", "n", "own", "whole"))
+    may_link = (F.col("all_whole") == 0) | ((100 + threshold) * (F.col("n") - F.col("own")) >= threshold * (F.col("n") + F.col("least")))
+    lists = store.keep(lists.where(may_link).select("key", "set_id", "n", "own", "whole"))
 
     links = None
     labels = spark.createDataFrame([], "node long, class long")
