@@ -53,16 +53,12 @@ RULES = (
 _STEPS = {
     "words": rf"regexp_extract_all(text, r'[^{WORD_SPACE}]+', 0)",
     "lines": rf"filter(split(text, '\n'), line -> line rlike r'[^{WORD_SPACE}]')",
-    # A power of two above every place of a word.
-    "span": "shiftleft(1L, length(bin(size(words))))",
-    # Three-word windows as (hash, place) packed in one number, in order: equal
-    # windows become neighbours.
+    # Three-word windows as (hash, place), in order: equal windows become neighbours.
     "windows": """if(size(words) < 3, array(), sort_array(transform(sequence(0, size(words) - 3),
-        i -> (xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)) & -span) | i)))""",
+        i -> struct(xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)) as hash, i as place))))""",
     # Places of windows found twice or more.
     "places": """sort_array(transform(
-        filter(windows, (w, i) -> (w & -span) = (get(windows, i - 1) & -span) or (w & -span) = (get(windows, i + 1) & -span)),
-        w -> w & (span - 1)))""",
+        filter(windows, (w, i) -> w.hash <=> get(windows, i - 1).hash or w.hash <=> get(windows, i + 1).hash), w -> w.place))""",
 }
 
 _MEASURES = {
@@ -74,7 +70,7 @@ _MEASURES = {
     "n_lines": "size(lines)",
     "n_dup_lines": "size(lines) - size(array_distinct(lines))",
     # Each repeated window adds the words that the one before it did not cover.
-    "n_repeat_words": "aggregate(places, named_struct('sum', 0L, 'last', -3L), (a, p) -> named_struct('sum', a.sum + least(3L, p - a.last), 'last', p), a -> a.sum)",
+    "n_repeat_words": "aggregate(places, named_struct('sum', 0L, 'last', -3), (a, p) -> named_struct('sum', a.sum + least(3, p - a.last), 'last', p), a -> a.sum)",
 }
 
 
@@ -82,9 +78,8 @@ def with_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add the measures of a text column as long columns.
 
     Other columns stay, except that a measure replaces a column of its name.
-    Two different windows of one text count as equal only if their hashes agree
-    in all bits not used for the place (about 50), which is once in some
-    billions of texts.
+    Two different windows of one text count as equal only if their 64-bit hashes
+    agree, whatever its length.
     """
     kept = [c for c in documents.columns if c not in _MEASURES]
     frame = documents.select(F.struct(*[documents[f"`{c}`"] for c in kept]).alias("row"), F.coalesce(documents[f"`{text}`"], F.lit("")).alias("text"))
