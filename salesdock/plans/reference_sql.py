@@ -553,6 +553,18 @@ SELECT order_date AS report_date, CAST(count(*) FILTER (WHERE f.status IS DISTIN
 FROM fct f JOIN last_delivery d ON f.order_id = d.order_id
 GROUP BY order_date HAVING count(*) FILTER (WHERE f.status IS DISTINCT FROM d.status) > 0"""
 
+ERASE_INACTIVE_CUSTOMERS = BASE + """
+, gone AS (
+  SELECT customer_id FROM dim_customers WHERE customer_id NOT IN (
+    SELECT customer_id FROM fct WHERE status = 'completed' AND order_date >= (SELECT max(order_date) - 89 FROM fct)))
+, stored AS (
+  SELECT 'raw_customers' AS table_name, customer_id, full_name, email FROM raw_customers
+  UNION ALL SELECT 'stg_customers', customer_id, full_name, email FROM stg_customers
+  UNION ALL SELECT 'dim_customers', customer_id, full_name, email FROM dim_customers)
+SELECT s.table_name, s.customer_id, CASE WHEN g.customer_id IS NULL THEN s.full_name END AS full_name,
+       CASE WHEN g.customer_id IS NULL THEN s.email END AS email, g.customer_id IS NOT NULL AS erased
+FROM stored s LEFT JOIN gone g ON g.customer_id = s.customer_id"""
+
 LOAD_ALL_SOURCES = BASE + f""",
 dropped AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY source_file, line_no) AS place FROM ({CONFORM_ORDER_DROP}))
