@@ -6,7 +6,9 @@ from salesdock.functions.columns import (
     exact_mean,
     first_failing,
     normalize_id,
+    pack_ids,
     pct_of,
     round_money,
     trim_spaces,
+    unpack_ids,
 )

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesdock import schemas
+from salesdock.functions import pack_ids, unpack_ids
 from salesdock.functions.calendar import CALENDAR_END, CALENDAR_START, calendar, date_id
 from salesdock.operators.keyed import keys_absent, upsert
 from salesdock.operators.surrogate import assign_keys
@@ -63,6 +65,11 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
                                   ("state", T.StringType()), ("run_id", T.StringType())), []),
 }
 
+# What executors are sent whole has at most this many rows.
+SHARED_ROWS = 500_000
+
+DAY_COLUMNS = {"stg_customers": "created_date", "stg_products": "created_date", "stg_orders": "order_date", "dim_customers": "valid_from"}
+
 WAREHOUSE_TABLES = [n for n in TABLES if not n.startswith("_")]
 
 
@@ -142,10 +149,9 @@ class StoredWarehouse:
         splits a large day over several, so files stay near the advisory size."""
         schema, parts = TABLES[name]
         self._checkpoint(f"before:{name}")
-        rows = schemas.conform(rows, schema)
         if parts:
-            rows = rows.hint("rebalance", *parts)
-        writer = rows.write.mode("append")
+            rows = pack_ids(rows.select(*schema.names)).hint("rebalance", *parts)
+        writer = schemas.conform(unpack_ids(rows), schema).write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
@@ -166,7 +172,7 @@ class StoredWarehouse:
         schema, parts = TABLES[name]
         rows = self.spark.read.schema(schema).parquet(scratch).select(*schema.names)
         if parts:
-            rows = rows.hint("rebalance", *parts)
+            rows = unpack_ids(pack_ids(rows).hint("rebalance", *parts))
         writer = rows.write.mode("overwrite")
         if parts:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
@@ -188,6 +194,17 @@ class StoredWarehouse:
             self._log_write(row.table_name, row.scratch, "done")
         return [row.table_name for row in pending]
 
+    def _keep(self, label: str, rows: DataFrame) -> DataFrame:
+        """Rows written to the scratch folder, for plans that read them more than once."""
+        scratch = f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(scratch)
+        return self.spark.read.schema(rows.schema).parquet(scratch)
+
+    def _shared_if_few(self, parents: DataFrame) -> DataFrame:
+        """Parents marked to be sent to every executor if they are at most ``SHARED_ROWS``,
+        so that the orders need not be dealt out to meet them."""
+        return F.broadcast(parents) if parents.count() <= SHARED_ROWS else parents
+
     def _max_key(self, name: str, column: str) -> int:
         return self.read(name).agg(F.max(column)).first()[0] or 0
 
@@ -235,8 +252,10 @@ class StoredWarehouse:
             top = pending.agg(F.max("load_id")).first()[0]
             if top is None:
                 continue
-            rows = land(pending)
-            self.append(name, keys_absent(rows, self.read(name), [key]))
+            if name == "raw_orders":
+                self.append(name, land(pending, stored=self.read(name), packed=True))
+            else:
+                self.append(name, keys_absent(land(pending), self.read(name), [key]))
             self.append("_ingest_log", self.spark.createDataFrame([(name, top)], TABLES["_ingest_log"][0]))
 
     def stage(self, days: Days) -> None:
@@ -247,16 +266,17 @@ class StoredWarehouse:
             raw_c.withColumn("created_date", F.to_date("created_at")).where(days.contains(F.col("created_date")))
         )
         stored_c = self.read("stg_customers").where(days.contains(F.col("created_date")))
-        self._append_tracked("stg_customers", keys_absent(customers, stored_c, ["customer_id"]), "created_date")
+        self._append_tracked("stg_customers", keys_absent(customers, stored_c, ["customer_id"]))
         products = staging.clean_product(
             raw_p.withColumn("created_date", F.to_date("created_at")).where(days.contains(F.col("created_date")))
         )
         stored_p = self.read("stg_products").where(days.contains(F.col("created_date")))
-        self._append_tracked("stg_products", keys_absent(products, stored_p, ["product_id"]), "created_date")
+        self._append_tracked("stg_products", keys_absent(products, stored_p, ["product_id"]))
         raw_o = self.read("raw_orders").where(days.contains(F.col("created_date")))
-        orders = staging.flag_orders(raw_o, raw_c.select("customer_id"), raw_p.select("product_id"))
+        orders = staging.flag_orders(
+            pack_ids(raw_o), pack_ids(raw_c.select("customer_id")), self._shared_if_few(pack_ids(raw_p.select("product_id"))))
         stored_o = self.read("stg_orders").where(days.contains(F.col("order_date")))
-        self._append_tracked("stg_orders", keys_absent(orders, stored_o, ["order_id"]), "order_date")
+        self._append_tracked("stg_orders", keys_absent(orders, pack_ids(stored_o.select("order_id")), ["order_id"]))
 
     def rejudge_orders(self, days: Days) -> None:
         """Judge again the staged orders of these days that lacked a parent; the
@@ -275,7 +295,7 @@ class StoredWarehouse:
         staged_c = self.read("stg_customers").where(days.contains(F.col("created_date")))
         new_versions = dimensions.new_customer_versions(staged_c, self.read("dim_customers"))
         keyed = assign_keys(new_versions, ["customer_id"], "customer_key", self._max_key("dim_customers", "customer_key"))
-        self._append_tracked("dim_customers", keyed, "valid_from")
+        self._append_tracked("dim_customers", keyed)
 
         staged_p = self.read("stg_products").where(days.contains(F.col("created_date")))
         batch = dimensions.product_rows(staged_p, keep_day=True)
@@ -302,16 +322,18 @@ class StoredWarehouse:
         """Link the valid staged orders of the run days that are not facts yet."""
         staged = self.read("stg_orders").where(days.contains(F.col("order_date")))
         stored_ids = self.read("fct_orders").where(days.contains_date_ids(F.col("date_key"))).select("order_id")
-        pending = keys_absent(staged, stored_ids, ["order_id"])
+        pending = keys_absent(pack_ids(staged), pack_ids(stored_ids), ["order_id"])
         customers = self.read("dim_customers").where(F.col("is_current")).select(
             "customer_id", "customer_key", "city", "age_group", "valid_from", F.col("valid_from").alias("link_from")
         )
         products = self.read("dim_products").select(
             "product_id", "product_key", "name", "category", "cost_price", F.col("created_date").alias("link_from")
         )
-        linked = facts.link_orders(pending, customers, products, self.read("dim_date"), linked_through)
+        linked = facts.link_orders(pending, pack_ids(customers), self._shared_if_few(pack_ids(products)), self.read("dim_date"), linked_through)
+        # Written down as numbering reads them twice.
+        linked = self._keep("linked", linked.select(*[c for c in schemas.FCT_ORDERS.names if c != "order_key"]))
         keyed = assign_keys(linked, ["order_id"], "order_key", self._max_key("fct_orders", "order_key"))
-        self._append_tracked("fct_orders", keyed, "order_date")
+        self._append_tracked("fct_orders", keyed)
 
     def stored_facts(self, days: Days | None = None) -> DataFrame:
         """Facts with natural keys and the attributes of the versions they were loaded with."""
@@ -321,7 +343,7 @@ class StoredWarehouse:
         c = self.read("dim_customers").select(
             "customer_key", "customer_id", "city", "age_group", F.col("valid_from").alias("customer_valid_from")
         )
-        p = self.read("dim_products").select("product_key", "product_id", F.col("name").alias("product_name"), "category")
+        p = self._shared_if_few(self.read("dim_products").select("product_key", "product_id", F.col("name").alias("product_name"), "category"))
         return f.join(c, "customer_key").join(p, "product_key").withColumn(
             "order_date", F.date_add(F.lit(CALENDAR_START), F.col("date_key") - 1)
         )
@@ -329,38 +351,43 @@ class StoredWarehouse:
     def refresh_marts(self, days: Days) -> None:
         """Recompute the marts of the run days from one pruned read of the facts."""
         linked = self.stored_facts(days)
-        daily = marts.daily_revenue(linked, days.frame(self.spark))
+        # A version's key stands for its customer, and whether an order has an id is all
+        # that counts, so that neither text is dealt out.
+        linked = linked.withColumns({"customer_id": F.col("customer_key"), "order_id": F.when(F.col("order_id").isNotNull(), 1)})
+        daily = marts.daily_revenue(self.read("fct_orders").where(days.contains_date_ids(F.col("date_key"))).withColumn(
+            "order_date", F.date_add(F.lit(CALENDAR_START), F.col("date_key") - 1)), days.frame(self.spark))
         # One row per calendar day: small enough to rewrite whole.
         self.replace("mart_daily_revenue", upsert(self.read("mart_daily_revenue"), daily, ["report_date"]))
         measures = ["units_sold", "revenue", "profit", "profit_margin"]
-        fresh_p = marts.product_performance(linked)
+        fresh_p = self._keep("products", marts.product_performance(linked))
         stored_p = self.read("mart_product_performance").where(days.contains(F.col("report_date")))
         self._replace_tracked(
             "mart_product_performance",
             upsert(stored_p, fresh_p, ["report_date", "product_id"], update_columns=measures), fresh_p,
         )
-        fresh_s = marts.customer_segments(linked)
+        fresh_s = self._keep("segments", marts.customer_segments(linked))
         stored_s = self.read("mart_customer_segments").where(days.contains(F.col("report_date")))
         self._replace_tracked(
             "mart_customer_segments", upsert(stored_s, fresh_s, ["report_date", "city", "age_group"]), fresh_s
         )
 
     # Write tracking for per-day load counts.
-    def _append_tracked(self, name: str, rows: DataFrame, day_column: str) -> None:
-        """Append rows and note how many were written per day.
+    def _rows_per_day(self, name: str) -> Counter:
+        """Stored rows of each day, of which there are few."""
+        day = F.date_add(F.lit(CALENDAR_START), F.col("date_key") - 1) if name == "fct_orders" else F.col(DAY_COLUMNS[name])
+        return Counter({r.day: r["count"] for r in self.read(name).groupBy(day.alias("day")).count().collect()})
+
+    def _append_tracked(self, name: str, rows: DataFrame) -> None:
+        """Append rows and note by how many each day has grown.
 
-        The rows are computed against the table as it was before the write, so
-        they are checkpointed (reliably, in the shared folder) first: a lost
-        executor cannot make them be recomputed against the grown table.  The
-        per-day counts are at most one row per run day.
+        ``rows`` may depend on the table itself: a plan reads the files that were there
+        when it was made, so tasks that are repeated do not see the new ones.
         """
-        rows = rows.checkpoint(eager=True)
+        before = self._rows_per_day(name)
         self.append(name, rows)
-        counts = rows.groupBy(F.col(day_column).alias("run_date")).count().collect()
-        self.written.setdefault(name, []).extend((r.run_date, r["count"]) for r in counts)
+        self.written.setdefault(name, []).extend((self._rows_per_day(name) - before).items())
 
     def _replace_tracked(self, name: str, rows: DataFrame, fresh: DataFrame) -> None:
-        fresh = fresh.checkpoint(eager=True)
         self.replace(name, rows)
         counts = fresh.groupBy(F.col("report_date").alias("run_date")).count().collect()
         self.written.setdefault(name, []).extend((r.run_date, r["count"]) for r in counts)

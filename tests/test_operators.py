@@ -6,12 +6,14 @@ from decimal import Decimal as Dec
 
 from pyspark.sql import functions as F
 
+from salesdock.functions import pack_ids, unpack_ids
 from salesdock.operators.dedup import first_by_key
-from salesdock.operators.keyed import insert_if_absent, join_parents, upsert
+from salesdock.operators.keyed import insert_if_absent, join_parents, keys_absent, upsert
 from salesdock.operators.sampling import stratified_sample
 from salesdock.operators.surrogate import assign_keys, assign_keys_by_batch
 from salesdock.plans import history, reports
 from salesdock.sources import text_drop
+from salesdock.sources.stored import read_stored
 
 
 def test_upsert_matches_keys_null_safely(spark):
@@ -207,3 +209,21 @@ def test_costs_too_large_to_store_are_listed(spark):
     facts = spark.createDataFrame([
         ("a", "p", 2, Dec("1.00"), None, None), ("b", "p", 1, Dec("1.00"), Dec("99999999.00"), Dec("-99999998.00")), ("c", "q", 2, Dec("1.00"), None, None)], columns)
     assert [(r.order_id, str(r.exact_cost), str(r.exact_profit)) for r in cost_overflows(facts, products).collect()] == [("a", "199999998.00", "-199999996.00")]
+
+
+def test_packed_ids_take_half_the_room_and_come_back_as_they_were(spark):
+    # Made-up ids: a UUID, ones that only look like it, and others of 0 to 16 characters.
+    ids = ["0123abcd-0123-4567-89ab-0123456789ab", "0123ABCD-0123-4567-89AB-0123456789AB", "0123abcd-0123-4567-89ab-0123456789a\n",
+           "0123abcd0123-4567-89ab-0123456789ab-", "0123456789abcdef", "é" * 8, "c1", "", None]
+    rows = spark.createDataFrame([(i, x, x) for i, x in enumerate(ids)], "n int, order_id string, note string")
+    packed = pack_ids(rows)
+    assert len(packed.first().order_id) == 16 and packed.schema["note"].dataType.simpleString() == "string"
+    assert packed.select("order_id").distinct().count() == len(ids)
+    assert [r.order_id for r in unpack_ids(pack_ids(packed)).orderBy("n").collect()] == ids
+
+
+def test_rows_are_not_matched_with_a_table_that_was_never_written(spark, tmp_path):
+    rows = spark.createDataFrame([("o1",)], "order_id string")
+    absent = keys_absent(rows, read_stored(spark, str(tmp_path / "orders"), rows.schema), ["order_id"])
+    assert "Join" not in absent._jdf.queryExecution().optimizedPlan().toString()
+    assert absent.count() == 1
