@@ -227,3 +227,23 @@ def test_rows_are_not_matched_with_a_table_that_was_never_written(spark, tmp_pat
     absent = keys_absent(rows, read_stored(spark, str(tmp_path / "orders"), rows.schema), ["order_id"])
     assert "Join" not in absent._jdf.queryExecution().optimizedPlan().toString()
     assert absent.count() == 1
+
+
+def test_cube_counts_customers_where_they_are(spark, capsys):
+    columns = "order_date date, category string, city string, age_group string, customer_id string, status string, total_amount decimal(18,2), profit decimal(18,2)"
+    day = dt.date(2024, 5, 3)
+    rows = [(day, category, city, "26-35", customer, "completed", Dec(10), Dec(1)) for category, city, customer in (
+        ("a", "x", "c1"), ("a", "x", "c1"), ("b", "x", "c1"), ("b", None, "c2"))]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cube = reports.sales_cube(spark.createDataFrame(rows, columns))
+        cube.explain()
+        found = {(r.level, r.category, r.city): (r.orders, r.customers, r.revenue) for r in cube.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert found["", None, None] == (4, 2, 40)
+    assert found["category", "b", None] == (2, 2, 20)
+    assert found["city", None, None] == (1, 1, 10) and found["city", None, "x"] == (3, 1, 30)
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert shuffles and not any("customer_id" in line and ("grouping_id" in line or "level" in line) for line in shuffles)
