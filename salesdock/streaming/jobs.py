@@ -19,9 +19,10 @@ from salesdock.streaming import orders as order_streams
 from salesdock.streaming import products as product_streams
 
 FILES = 8
+ROWS_PER_FILE = 2_000_000  # one task writes a file
 
 
-def lay_out(spark: SparkSession, feed: DataFrame, order_column: str, label: str, files: int = FILES) -> str:
+def lay_out(spark: SparkSession, feed: DataFrame, order_column: str, label: str, files: int = FILES, files_per_step: int = 1) -> str:
     """Write ``feed`` in ``files`` steps, each a range of ``order_column``."""
     path = new_work_dir(spark, label)
     order = F.col(order_column) if order_column == "load_id" else F.unix_micros(F.col(order_column).cast("timestamp"))
@@ -33,23 +34,28 @@ def lay_out(spark: SparkSession, feed: DataFrame, order_column: str, label: str,
             part = part.where(order > low)
         if high is not None:
             part = part.where(order.isNull() | (order <= high)) if low is None else part.where(order <= high)
-        part.repartition(1).write.mode("append").parquet(path)
+        part.repartition(files_per_step).write.mode("append").parquet(path)
     return path
 
 
+def order_loads(spark: SparkSession, orders: DataFrame) -> DataFrame:
+    """The order feed as a stream with one micro-batch for each range of loads."""
+    files_per_step = max(1, -(-orders.count() // (FILES * ROWS_PER_FILE)))
+    source = lay_out(spark, orders, "load_id", "order-loads", files_per_step=files_per_step)
+    return order_streams.read_order_stream(spark, source, loads_per_batch=files_per_step)
+
+
 def stream_ingest_orders(spark: SparkSession, folder: str):
     feeds = Feeds(spark, folder)
-    source = lay_out(spark, feeds.orders, "load_id", "order-loads")
     work = new_work_dir(spark, "stream-ingest")
-    stream = order_streams.read_order_stream(spark, source, loads_per_batch=1)
+    stream = order_loads(spark, feeds.orders)
     return order_streams.ingest_order_stream(spark, stream, f"{work}/raw_orders", f"{work}/_checkpoint")
 
 
 def stream_validate_orders(spark: SparkSession, folder: str):
     feeds = Feeds(spark, folder)
-    source = lay_out(spark, feeds.orders, "load_id", "order-loads")
     work = new_work_dir(spark, "stream-validate")
-    stream = order_streams.read_order_stream(spark, source, loads_per_batch=1)
+    stream = order_loads(spark, feeds.orders)
     return order_streams.validate_order_stream(
         spark, stream, ingest.raw_customers(feeds.customers), ingest.raw_products(feeds.products),
         f"{work}/judged_orders", f"{work}/_checkpoint",
@@ -58,9 +64,8 @@ def stream_validate_orders(spark: SparkSession, folder: str):
 
 def stream_hourly_orders(spark: SparkSession, folder: str):
     feeds = Feeds(spark, folder)
-    source = lay_out(spark, feeds.orders, "load_id", "order-loads")
     work = new_work_dir(spark, "stream-hourly")
-    stream = order_streams.read_order_stream(spark, source, loads_per_batch=1)
+    stream = order_loads(spark, feeds.orders)
     return order_streams.hourly_order_stream(spark, stream, work, f"{work}/_checkpoint")
 
 
@@ -75,9 +80,8 @@ def stream_product_changes(spark: SparkSession, folder: str):
 
 def stream_daily_revenue(spark: SparkSession, folder: str):
     feeds = Feeds(spark, folder)
-    source = lay_out(spark, feeds.orders, "load_id", "order-loads")
     work = new_work_dir(spark, "stream-revenue")
-    stream = order_streams.read_order_stream(spark, source, loads_per_batch=1)
+    stream = order_loads(spark, feeds.orders)
     return revenue.stream_daily_revenue(spark, stream, feeds, f"{work}/warehouse", f"{work}/_checkpoint")
 
 

@@ -78,3 +78,19 @@ def test_a_product_without_a_price_is_stored(spark, folder):
     got = stream_jobs.product_streams.apply_product_stream(
         spark, stream_jobs.product_streams.read_update_stream(spark, source), jobs.load_dim_products(spark, folder).limit(1), f"{work}/t", f"{work}/c")
     assert got.count() == 2
+
+
+def test_several_tasks_write_a_large_range_of_loads(spark, monkeypatch):
+    monkeypatch.setattr(stream_jobs, "ROWS_PER_FILE", 25)
+    known = lambda i: {"load_id": i // 10, "order_id": f"order {i}"}
+    feed = spark.createDataFrame([tuple(known(i).get(c) for c in schemas.ORDER_FEED.names) for i in range(800)], schemas.ORDER_FEED)
+    batches = []
+
+    def handle(batch, _):
+        files = batch.groupBy(F.input_file_name()).agg(F.count("*").alias("n"), F.min("load_id").alias("low"), F.max("load_id").alias("high")).collect()
+        batches.append((min(f.low for f in files), max(f.high for f in files), [f.n for f in files]))
+
+    orders._run(stream_jobs.order_loads(spark, feed), handle, new_work_dir(spark, "checkpoint"))
+    assert sum(sum(n) for _, _, n in batches) == 800
+    assert all(len(n) == 4 and max(n) <= 40 for _, _, n in batches)
+    assert all(a[1] < b[0] for a, b in zip(batches, batches[1:], strict=False))
