@@ -18,8 +18,10 @@ without an id never keep a recurring line.  Equal rows are treated alike.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -34,6 +36,7 @@ FIELDS = 4
 MIN_TOKENS = 3
 GENERAL_TOKENS = 8  # shorter lines vary in tokens with digits only
 CONSTANT_WORDS = 3
+TEXTS_AT_ONCE = 500
 COPY_SHINGLE_WORDS, COPY_THRESHOLD = 5, 80  # what near copies of a document are
 _DIGIT = re.compile(rb"[0-9]")
 _LETTER = re.compile(r"[^\W\d_]")
@@ -72,15 +75,29 @@ def template_keys(line: bytes, min_tokens: int) -> list[int]:
 def _lines(min_tokens: int):
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for row, doc, text in zip(batch["row"], batch["doc_id"], batch["text"], strict=True):
-                for at, line in enumerate(text.encode("utf-8", "surrogatepass").split(b"\n")):
-                    out.extend((key, row, doc, at) for key in template_keys(line, min_tokens))
-            yield pd.DataFrame(out, columns=["key", "row", "doc_id", "line"]).astype({"doc_id": "Int64"})
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                keys, rows, lines = array("q"), array("q"), array("i")
+                part = batch.iloc[start : start + TEXTS_AT_ONCE]
+                for row, text in zip(part["row"], part["text"], strict=True):
+                    for at, line in enumerate(text.encode("utf-8", "surrogatepass").split(b"\n")):
+                        found = template_keys(line, min_tokens)
+                        keys.extend(found)
+                        rows.extend([row] * len(found))
+                        lines.extend([at] * len(found))
+                yield pd.DataFrame({"key": np.asarray(keys), "row": np.asarray(rows), "line": np.asarray(lines)})
 
     return lines
 
 
+def shared_lines(texts: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
+    """The template keys that several ``texts`` (row, text) hold, with their lines:
+    key, row, line."""
+    lines = texts.select("row", "text").mapInPandas(_lines(min_tokens), "key long, row long, line int").repartition("key")
+    # Both sides of the join read the same columns, so that one shuffle serves them.
+    shared = lines.groupBy("key").agg(F.min("row").alias("low"), F.max("row").alias("high"), F.min("line").alias("line"))
+    return lines.join(shared.where("low < high and line >= 0").select("key"), "key")
+
+
 def drop_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_tokens: int = MIN_TOKENS) -> DataFrame:
     """The documents with ``text`` freed of recurring lines, and the number of
     lines that each lost as ``dropped_lines``; all other columns stay."""
@@ -96,12 +113,11 @@ def drop_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
         table.write.parquet(path)
         return spark.read.schema(table.schema).parquet(path)
 
-    lines = keep(source.mapInPandas(_lines(min_tokens), "key long, row long, doc_id long, line int"), "lines")
-    shared = lines.groupBy("key").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("key")
+    lines = keep(shared_lines(source, min_tokens), "lines")
     # Classes go by row, as ids may be missing or repeat.
     classes = similar_sets.classes(source.select("row", "text"), "row", "text", COPY_SHINGLE_WORDS, COPY_THRESHOLD)
-    classes = classes.select("row", F.col("component_id").alias("class")).distinct()
-    lines = keep(lines.join(shared, "key").join(classes, "row"), "shared-lines")
+    classes = classes.select("row", F.col("component_id").alias("class")).distinct().join(source.select("row", "doc_id").distinct(), "row")
+    lines = keep(lines.join(classes, "row"), "shared-lines")
     first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "class")))
     recurring = lines.groupBy("key").agg(first["class"].alias("keeper"), F.min("class").alias("low"), F.max("class").alias("high"))
     recurring = recurring.where("low < high").select("key", "keeper")

@@ -72,6 +72,20 @@ def test_rows_of_numbers_stay(spark):
     assert {(r.doc_id, r.text) for r in got} == set(rows)
 
 
+def test_line_keys_are_shuffled_once(spark, capsys):
+    texts = spark.createDataFrame([(1, "one two three\nfour five six"), (2, "one two three")], "row long, text string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = line_templates.shared_lines(texts)
+        found.explain()
+        assert {(r.row, r.line) for r in found.collect()} == {(1, 0), (2, 0)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    plan = capsys.readouterr().out
+    assert plan.count("MapInPandas") == 1 and "ReusedExchange" in plan
+
+
 def linked_classes(rows, size, threshold):
     sets, lists = {}, defaultdict(list)
     for i, text in rows:
