@@ -22,8 +22,8 @@ shares a list has been compared or lies within one class: no link is lost.
 Near copies that just miss the threshold share lists too, and no class ever joins
 them.  Most hold shingles of their own, which stand first and are alone in their
 lists.  These bound the overlap before any pair is made, and sets with the fewest
-of them, the likely originals, lead their lists.  After that, histograms of both
-sets bound the overlap before the sets themselves are compared.
+of them, the likely originals, lead their lists.  After that, sketches as long as
+the sets need bound the overlap before the sets themselves are compared.
 
 Exact copies share one set throughout.  Sets are held as 64-bit hashes.
 A null text or one without words has no shingles and links with nothing, not
@@ -33,6 +33,7 @@ an id get no class and link with nothing.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,9 +49,9 @@ SHINGLE_WORDS = 4
 THRESHOLD = 85
 LIST_COST = 2.0  # of an entry in an inverted list, which is scanned, to a pair that is only matched
 LARGEST_SMALL = 120
-FIRST_LEADERS, MORE_LEADERS = 2, 8
-ORDER_BUCKETS = 1 << 20
-HISTOGRAM = 128
+FIRST_LEADERS, MORE_LEADERS = 2, 32
+ORDER_BUCKETS, COUNTED_TOGETHER = 1 << 20, 1 << 16
+SKETCH_BITS = 4  # at least so many for each shingle of a set
 MEMBER_BITS = 1 << 24
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -82,8 +83,11 @@ def first_length(n: int, threshold: int, common: int) -> int:
     return min(n, n - -(-threshold * n // 100) + common)
 
 
+DIGEST = "doc_id long, n long, set_id long, counts binary"
+
+
 def _digest(size: int):
-    """A row for each document, then the shingle buckets that stand out in the task."""
+    """A row for each document, then the task's counts of shingles by bucket."""
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(ORDER_BUCKETS, np.int64)
@@ -91,18 +95,38 @@ def _digest(size: int):
             sets = [shingle_set(text, size) for text in batch["text"]]
             if sets:
                 counts += np.bincount(_bucket(np.concatenate(sets)), minlength=ORDER_BUCKETS)
-            histograms = [np.minimum(np.bincount((x >> np.uint64(57)).astype(np.int64), minlength=HISTOGRAM), 65535).astype("<u2").tobytes() for x in sets]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "n": [len(x) for x in sets], "set_id": [_set_id(x) for x in sets],
-                "histogram": histograms, "common": False,
-            })
-        mean = counts.mean()
-        out = np.flatnonzero(counts > mean + 6 * np.sqrt(mean) + 1)
-        yield pd.DataFrame({"doc_id": pd.array([None] * len(out), "Int64"), "n": counts[out], "set_id": out, "histogram": None, "common": True})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n": [len(x) for x in sets], "set_id": [_set_id(x) for x in sets], "counts": None})
+        if counts.any():
+            parts = [zlib.compress(x.astype("<u4").tobytes(), 1) for x in np.split(counts, ORDER_BUCKETS // COUNTED_TOGETHER)]
+            yield pd.DataFrame({"doc_id": pd.array([None] * len(parts), "Int64"), "n": range(len(parts)), "set_id": 0, "counts": parts})
 
     return digest
 
 
+def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum the counts of equal parts."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch["n"], batch["counts"], strict=True):
+            sums[part] = sums.get(part, 0) + np.frombuffer(zlib.decompress(counts), "<u4").astype(np.int64)
+    yield pd.DataFrame({"n": list(sums), "counts": [x.tobytes() for x in sums.values()]})
+
+
+def count_buckets(digests: DataFrame) -> np.ndarray:
+    """Shingles of the whole corpus in each bucket."""
+    parts = digests.where("counts is not null").select("n", "counts").repartition("n").mapInPandas(_add_counts, "n long, counts binary")
+    total = np.zeros(ORDER_BUCKETS, np.int64)
+    for part in parts.collect():  # ORDER_BUCKETS numbers in all
+        total[part.n * COUNTED_TOGETHER :][:COUNTED_TOGETHER] = np.frombuffer(part.counts, np.int64)
+    return total
+
+
+def stand_out(counts: np.ndarray) -> np.ndarray:
+    """Counts of the buckets that hold a common shingle, 0 for all others."""
+    mean = counts.mean()
+    return np.where(counts > mean + 6 * np.sqrt(mean) + 1, counts, 0)
+
+
 def choose_boundary(sizes: dict[int, int], threshold: int) -> int:
     """Largest size that enumerates pairs, by the least total cost."""
     count = np.array([sizes.get(n, 0) for n in range(LARGEST_SMALL + 1)])
@@ -168,32 +192,67 @@ def _list_entries(size: int, threshold: int, boundary: int, common):
     return entries
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each place that shingles of the set fall on."""
+    width = max(64, 1 << (SKETCH_BITS * len(shingles) - 1).bit_length())
+    bits = np.zeros(width, bool)
+    bits[(shingles & np.uint64(width - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _fold(sketches: np.ndarray, width: int) -> np.ndarray:
+    while sketches.shape[1] > width:
+        half = sketches.shape[1] // 2
+        sketches = sketches[:, :half] | sketches[:, half:]
+    return sketches
+
+
+def most_shared(a: pd.Series, b: pd.Series, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """An upper bound of the shingles that two sets share: each bit that only one
+    sketch has stands for a shingle that the other set lacks."""
+    most = np.zeros(len(a), np.int64)
+    lengths = pd.DataFrame({"a": a.map(len).to_numpy(), "b": b.map(len).to_numpy()})
+    for (long_a, long_b), rows in lengths.groupby(["a", "b"]).indices.items():
+        width = min(long_a, long_b)
+        x, y = (_fold(np.frombuffer(b"".join(c.iloc[rows]), np.uint8).reshape(-1, n), width).view(np.uint64) for c, n in ((a, long_a), (b, long_b)))
+        most[rows] = np.minimum(n_a[rows] - np.bitwise_count(x & ~y).sum(1, dtype=np.int64), n_b[rows] - np.bitwise_count(y & ~x).sum(1, dtype=np.int64))
+    return most
+
+
 def _may_link(threshold: int):
-    """Drop pairs whose histograms rule the link out."""
+    """Drop pairs whose sketches rule the link out."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                a, b = (np.frombuffer(b"".join(batch[c]), "<u2").reshape(-1, HISTOGRAM).astype(np.int64) for c in ("histogram_a", "histogram_b"))
-                most = np.minimum(a, b).sum(1)
-                sizes = (batch["n_a"] + batch["n_b"]).to_numpy()
-                full = (a == 65535).any(1) & (b == 65535).any(1)  # counts that were cut bound nothing
-                yield batch.loc[full | (100 * most >= threshold * (sizes - most)), ["a", "b", "doc_a", "doc_b"]]
+            n_a, n_b = batch["n_a"].to_numpy(np.int64), batch["n_b"].to_numpy(np.int64)
+            most = most_shared(batch["sketch_a"], batch["sketch_b"], n_a, n_b)
+            yield batch.loc[100 * most >= threshold * (n_a + n_b - most), ["a", "b", "doc_a", "doc_b"]]
 
     return check
 
 
-def _member_sets(size: int, members):
+def _member_sets(size: int, members, form):
+    """The shingle sets of some documents, in the given form."""
+
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             slot = batch["doc_id"].to_numpy(np.int64) & (MEMBER_BITS - 1)
             batch = batch[(members.value[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1]
             found = [shingle_set(text, size) for text in batch["text"]]
-            yield pd.DataFrame({"set_id": [_set_id(x) for x in found], "shingles": [x.tobytes() for x in found]})
+            yield pd.DataFrame({"doc": batch["doc_id"], "set_id": [_set_id(x) for x in found], "n": [len(x) for x in found], "shingles": [form(x) for x in found]})
 
     return sets
 
 
+def _member_bits(docs: DataFrame) -> np.ndarray:
+    """A bit map of fixed size that holds all ids of ``docs`` (doc)."""
+    bits = docs.selectExpr(f"doc & {MEMBER_BITS - 1} as slot").groupBy(F.expr("shiftright(slot, 6)").alias("word"))
+    bits = bits.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas()
+    members = np.zeros(MEMBER_BITS >> 6, np.uint64)
+    members[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    return members
+
+
 def _linked(threshold: int):
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -245,13 +304,10 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     store, share = _Store(spark), spark.sparkContext.broadcast
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
-    digests = store.keep(texts.mapInPandas(_digest(size), "doc_id long, n long, set_id long, histogram binary, common boolean"))
-    common = np.zeros(ORDER_BUCKETS, np.int64)
-    found = digests.where("common").groupBy("set_id").agg(F.sum("n").alias("n")).toPandas()  # at most ORDER_BUCKETS rows
-    common[found["set_id"]] = found["n"]
-    digests = digests.where("not common").drop("common")
-    sets = store.keep(digests.where("n > 0 and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("histogram").alias("histogram")))
+    digests = store.keep(texts.mapInPandas(_digest(size), DIGEST))
+    common = stand_out(count_buckets(digests))
+    digests = digests.where("counts is null").drop("counts")
+    sets = store.keep(digests.where("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("n").alias("n")))
     sizes = {r.n: r["count"] for r in sets.where(F.col("n") <= LARGEST_SMALL).groupBy("n").count().collect()}
 
     known = texts.where(F.col("doc_id").isNotNull())
@@ -271,6 +327,11 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     may_link = (F.col("all_whole") == 0) | ((100 + threshold) * (F.col("n") - F.col("own")) >= threshold * (F.col("n") + F.col("least")))
     lists = store.keep(lists.where(may_link).select("key", "set_id", "n", "own", "whole"))
 
+    # One document of each listed set is read again for its sketch.
+    listed = sets.join(lists.select("set_id").distinct(), "set_id", "left_semi")
+    sketches = known.mapInPandas(_member_sets(size, share(_member_bits(listed)), sketch), "doc long, set_id long, n long, shingles binary")
+    sketches = store.keep(sketches.join(listed.select("doc", "set_id"), ["doc", "set_id"], "left_semi").dropDuplicates(["doc", "set_id"]))
+
     links = None
     labels = spark.createDataFrame([], "node long, class long")
     passed, leaders = 0, FIRST_LEADERS
@@ -290,20 +351,17 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", si
         most = F.expr("least(n - if(whole_a, own, 0), n_a - if(whole, own_a, 0))")
         close = (F.struct("own_a", "a") < F.struct("own", "set_id")) & (F.col("class") != F.col("class_a")) & ((100 + threshold) * most >= threshold * (F.col("n") + F.col("n_a")))
         pairs = placed.join(first, "key").where(close).select("a", F.col("set_id").alias("b")).distinct()
-        side = lambda x: sets.select(F.col("set_id").alias(x), F.col("doc").alias(f"doc_{x}"), F.col("n").alias(f"n_{x}"), F.col("histogram").alias(f"histogram_{x}"))
+        side = lambda x: sketches.select(F.col("set_id").alias(x), F.col("doc").alias(f"doc_{x}"), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"sketch_{x}"))
         pairs = store.keep(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_may_link(threshold), "a long, b long, doc_a long, doc_b long"))
 
         lists, passed, leaders = placed.select(lists.columns), leaders, leaders * MORE_LEADERS
         if pairs.isEmpty():
             continue
 
-        # The shingles of those documents alone, found by a bit map of fixed size.
-        slot = F.explode(F.array("doc_a", "doc_b")).alias("doc")
-        bits = pairs.select(slot).selectExpr(f"doc & {MEMBER_BITS - 1} as slot").groupBy(F.expr("shiftright(slot, 6)").alias("word"))
-        bits = bits.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas()
-        members = np.zeros(MEMBER_BITS >> 6, np.uint64)
-        members[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-        shingles = store.keep(known.mapInPandas(_member_sets(size, share(members)), "set_id long, shingles binary"))
+        # The shingles of those documents alone.
+        members = share(_member_bits(pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc"))))
+        shingles = store.keep(known.mapInPandas(
+            _member_sets(size, members, np.ndarray.tobytes), "doc long, set_id long, n long, shingles binary").select("set_id", "shingles"))
         side = lambda x: shingles.select(F.col("set_id").alias(x), F.col("shingles").alias(f"set_{x}"))
         new = store.keep(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_linked(threshold), "a long, b long").distinct())
         if new.isEmpty():

@@ -8,6 +8,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +130,24 @@ def test_no_documents_have_no_classes(spark):
     assert similar_sets.classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_sketches_rule_out_large_sets_with_little_in_common():
+    rng = np.random.default_rng(5)
+    for n_a, n_b, both in ((5000, 5600, 300), (3, 4, 3), (90, 100, 85), (700, 650, 650), (40, 44, 20)):
+        a, b = (np.sort(np.unique(x)) for x in np.split(rng.integers(0, 1 << 63, n_a + n_b, dtype=np.uint64), [n_a]))
+        b[:both] = a[:both]
+        most = similar_sets.most_shared(*(pd.Series([similar_sets.sketch(x)]) for x in (a, b)), np.array([n_a]), np.array([n_b]))[0]
+        assert both <= most <= both + 0.6 * (min(n_a, n_b) - both)
+
+
+def test_common_shingles_are_found_over_all_tasks(spark):
+    rng = np.random.default_rng(6)
+    own = lambda: " ".join(f"w{x}" for x in rng.integers(0, 1 << 60, 40))
+    texts = spark.createDataFrame([(i, f"a b c d {own()}") for i in range(64)], "doc_id long, text string").repartition(16)
+    code = int(similar_sets.shingle_set("a b c d", 4)[0]) % similar_sets.ORDER_BUCKETS
+    counts = similar_sets.count_buckets(texts.mapInPandas(similar_sets._digest(4), similar_sets.DIGEST))
+    assert counts.sum() == 64 * 41 and counts[code] >= 64 and similar_sets.stand_out(counts)[code] == counts[code]
+
+
 def test_boundary_weighs_both_costs():
     assert similar_sets.choose_boundary({100: 1000}, 85) < 100
     assert similar_sets.choose_boundary({7: 1000}, 85) >= 8
