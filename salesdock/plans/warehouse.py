@@ -68,6 +68,9 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
 # What executors are sent whole has at most this many rows.
 SHARED_ROWS = 500_000
 
+# Most of what is stored are ids in hexadecimal digits, which this codec halves.
+CODEC = "zstd"
+
 DAY_COLUMNS = {"stg_customers": "created_date", "stg_products": "created_date", "stg_orders": "order_date", "dim_customers": "valid_from"}
 
 WAREHOUSE_TABLES = [n for n in TABLES if not n.startswith("_")]
@@ -151,7 +154,7 @@ class StoredWarehouse:
         self._checkpoint(f"before:{name}")
         if parts:
             rows = pack_ids(rows.select(*schema.names)).hint("rebalance", *parts)
-        writer = schemas.conform(unpack_ids(rows), schema).write.mode("append")
+        writer = schemas.conform(unpack_ids(rows), schema).write.mode("append").option("compression", CODEC)
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
@@ -162,7 +165,7 @@ class StoredWarehouse:
         ``rows`` (partitioned) through a logged scratch copy."""
         schema, _ = TABLES[name]
         scratch = f"{self.root}/_scratch/{name}-{uuid.uuid4().hex[:12]}"
-        schemas.conform(rows, schema).write.mode("overwrite").parquet(scratch)
+        schemas.conform(rows, schema).write.mode("overwrite").option("compression", CODEC).parquet(scratch)
         self._log_write(name, scratch, "started")
         self._checkpoint(f"during:{name}")
         self._copy_in(name, scratch)
@@ -173,7 +176,7 @@ class StoredWarehouse:
         rows = self.spark.read.schema(schema).parquet(scratch).select(*schema.names)
         if parts:
             rows = unpack_ids(pack_ids(rows).hint("rebalance", *parts))
-        writer = rows.write.mode("overwrite")
+        writer = rows.write.mode("overwrite").option("compression", CODEC)
         if parts:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
         writer.parquet(self.path(name))
@@ -197,7 +200,7 @@ class StoredWarehouse:
     def _keep(self, label: str, rows: DataFrame) -> DataFrame:
         """Rows written to the scratch folder, for plans that read them more than once."""
         scratch = f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(scratch)
+        rows.write.option("compression", CODEC).parquet(scratch)
         return self.spark.read.schema(rows.schema).parquet(scratch)
 
     def _shared_if_few(self, parents: DataFrame) -> DataFrame:

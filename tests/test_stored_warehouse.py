@@ -113,3 +113,11 @@ def test_rerunning_both_days_links_parents_that_arrived_since(spark, feeds, tmp_
     wh.run(feeds, Days.span(D1, D2))
     row = revenue(wh, D1)
     assert (row.total_orders, row.net_revenue) == (8, Dec("500.98"))
+
+
+def test_stored_ids_take_half_the_space_of_their_text(spark, tmp_path_factory):
+    wh = fresh(spark, tmp_path_factory)
+    ids = spark.range(0, 20_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("customer_id"))
+    wh.append("raw_customers", ids.select("customer_id", *[F.lit(None).alias(c) for c in wh.read("raw_customers").columns if c != "customer_id"]))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(wh.path("raw_customers"))
+    assert files.agg(F.sum("length")).first()[0] < 20_000 * 24
