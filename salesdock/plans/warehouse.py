@@ -146,13 +146,14 @@ class StoredWarehouse:
         if self.stop_at == point:
             raise StopRequested(point)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
         """Append rows.  Partitioned writes are rebalanced by the partition
         columns first: adaptive execution packs small days into one task and
-        splits a large day over several, so files stay near the advisory size."""
+        splits a large day over several, so files stay near the advisory size.
+        Rows that are still as files of the same days hold them (``by_day``) stay where they are."""
         schema, parts = TABLES[name]
         self._checkpoint(f"before:{name}")
-        if parts:
+        if parts and not by_day:
             rows = pack_ids(rows.select(*schema.names)).hint("rebalance", *parts)
         writer = schemas.conform(unpack_ids(rows), schema).write.mode("append").option("compression", CODEC)
         if parts:
@@ -208,6 +209,17 @@ class StoredWarehouse:
         so that the orders need not be dealt out to meet them."""
         return F.broadcast(parents) if parents.count() <= SHARED_ROWS else parents
 
+    def _not_stored(self, orders: DataFrame, stored: DataFrame) -> tuple[DataFrame, bool]:
+        """Orders whose id is not ``stored``, and whether they are still where they were
+        read: if few are new, only ids are dealt out to find them."""
+        if stored.isEmpty():
+            return orders, True
+        new = self._keep("new", keys_absent(orders.select("order_id"), stored, ["order_id"]).distinct())
+        if new.count() > SHARED_ROWS:
+            return keys_absent(orders, stored, ["order_id"]), False
+        new = F.broadcast(new.withColumnRenamed("order_id", "_new_id"))
+        return orders.join(new, F.col("order_id").eqNullSafe(F.col("_new_id")), "left_semi"), True
+
     def _max_key(self, name: str, column: str) -> int:
         return self.read(name).agg(F.max(column)).first()[0] or 0
 
@@ -279,7 +291,14 @@ class StoredWarehouse:
         orders = staging.flag_orders(
             pack_ids(raw_o), pack_ids(raw_c.select("customer_id")), self._shared_if_few(pack_ids(raw_p.select("product_id"))))
         stored_o = self.read("stg_orders").where(days.contains(F.col("order_date")))
-        self._append_tracked("stg_orders", keys_absent(orders, pack_ids(stored_o.select("order_id")), ["order_id"]))
+        raw_o, in_place = self._not_stored(raw_o, pack_ids(stored_o.select("order_id")))
+        # Few orders lack their customer: those ids are sent to the orders, which stay where they are.
+        known_c, known_p = pack_ids(raw_c.select("customer_id")), pack_ids(raw_p.select("product_id"))
+        unknown_c = self._keep("unknown", keys_absent(raw_o.select("customer_id").distinct(), known_c, ["customer_id"]))
+        few = unknown_c.count() <= SHARED_ROWS, known_p.count() <= SHARED_ROWS
+        orders = staging.flag_orders(
+            raw_o, known_c, F.broadcast(known_p) if few[1] else known_p, F.broadcast(unknown_c) if few[0] else None)
+        self._append_tracked("stg_orders", orders, by_day=in_place and all(few))
 
     def rejudge_orders(self, days: Days) -> None:
         """Judge again the staged orders of these days that lacked a parent; the
@@ -325,7 +344,7 @@ class StoredWarehouse:
         """Link the valid staged orders of the run days that are not facts yet."""
         staged = self.read("stg_orders").where(days.contains(F.col("order_date")))
         stored_ids = self.read("fct_orders").where(days.contains_date_ids(F.col("date_key"))).select("order_id")
-        pending = keys_absent(pack_ids(staged), pack_ids(stored_ids), ["order_id"])
+        pending, _ = self._not_stored(pack_ids(staged), pack_ids(stored_ids))
         customers = self.read("dim_customers").where(F.col("is_current")).select(
             "customer_id", "customer_key", "city", "age_group", "valid_from", F.col("valid_from").alias("link_from")
         )
@@ -380,14 +399,14 @@ class StoredWarehouse:
         day = F.date_add(F.lit(CALENDAR_START), F.col("date_key") - 1) if name == "fct_orders" else F.col(DAY_COLUMNS[name])
         return Counter({r.day: r["count"] for r in self.read(name).groupBy(day.alias("day")).count().collect()})
 
-    def _append_tracked(self, name: str, rows: DataFrame) -> None:
+    def _append_tracked(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
         """Append rows and note by how many each day has grown.
 
         ``rows`` may depend on the table itself: a plan reads the files that were there
         when it was made, so tasks that are repeated do not see the new ones.
         """
         before = self._rows_per_day(name)
-        self.append(name, rows)
+        self.append(name, rows, by_day)
         self.written.setdefault(name, []).extend((self._rows_per_day(name) - before).items())
 
     def _replace_tracked(self, name: str, rows: DataFrame, fresh: DataFrame) -> None:

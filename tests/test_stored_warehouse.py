@@ -115,6 +115,47 @@ def test_rerunning_both_days_links_parents_that_arrived_since(spark, feeds, tmp_
     assert (row.total_orders, row.net_revenue) == (8, Dec("500.98"))
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins as Spark plans them for tables that are too large to be sent whole."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def plans_of_appends(wh, monkeypatch):
+    """The plans of what is appended to each table from now on."""
+    plans, append = {}, wh.append
+
+    def noted(name, rows, *how):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        append(name, rows, *how)
+
+    monkeypatch.setattr(wh, "append", noted)
+    return plans
+
+
+def test_staging_and_staging_again_leave_orders_where_they_are(spark, feeds, tmp_path_factory, monkeypatch, no_small_tables, daily):
+    wh = fresh(spark, tmp_path_factory)
+    wh.ingest(feeds)
+    plans = plans_of_appends(wh, monkeypatch)
+    for _ in range(2):
+        wh.stage(Days.span(D1, D3))
+        assert "hashpartitioning" not in plans["stg_orders"]
+    assert snapshot(wh, ["stg_orders"]) == snapshot(daily, ["stg_orders"])
+
+
+def test_orders_meet_many_unknown_customers_and_new_ids_too(spark, feeds, tmp_path_factory, monkeypatch, daily):
+    monkeypatch.setattr("salesdock.plans.warehouse.SHARED_ROWS", 0)
+    wh = fresh(spark, tmp_path_factory)
+    wh.run(feeds, Days.span(D1, D2))
+    wh.run(feeds, Days.span(D2, D3))
+    assert snapshot(wh, ["stg_orders"]) == snapshot(daily, ["stg_orders"])
+    assert snapshot(wh, ["mart_product_performance"]) == snapshot(daily, ["mart_product_performance"])
+
+
 def test_stored_ids_take_half_the_space_of_their_text(spark, tmp_path_factory):
     wh = fresh(spark, tmp_path_factory)
     ids = spark.range(0, 20_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("customer_id"))
