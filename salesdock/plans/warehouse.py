@@ -287,9 +287,7 @@ class StoredWarehouse:
         )
         stored_p = self.read("stg_products").where(days.contains(F.col("created_date")))
         self._append_tracked("stg_products", keys_absent(products, stored_p, ["product_id"]))
-        raw_o = self.read("raw_orders").where(days.contains(F.col("created_date")))
-        orders = staging.flag_orders(
-            pack_ids(raw_o), pack_ids(raw_c.select("customer_id")), self._shared_if_few(pack_ids(raw_p.select("product_id"))))
+        raw_o = pack_ids(self.read("raw_orders").where(days.contains(F.col("created_date"))))
         stored_o = self.read("stg_orders").where(days.contains(F.col("order_date")))
         raw_o, in_place = self._not_stored(raw_o, pack_ids(stored_o.select("order_id")))
         # Few orders lack their customer: those ids are sent to the orders, which stay where they are.
@@ -372,21 +370,29 @@ class StoredWarehouse:
 
     def refresh_marts(self, days: Days) -> None:
         """Recompute the marts of the run days from one pruned read of the facts."""
-        linked = self.stored_facts(days)
-        # A version's key stands for its customer, and whether an order has an id is all
-        # that counts, so that neither text is dealt out.
-        linked = linked.withColumns({"customer_id": F.col("customer_key"), "order_id": F.when(F.col("order_id").isNotNull(), 1)})
-        daily = marts.daily_revenue(self.read("fct_orders").where(days.contains_date_ids(F.col("date_key"))).withColumn(
-            "order_date", F.date_add(F.lit(CALENDAR_START), F.col("date_key") - 1)), days.frame(self.spark))
+        stored = self.read("fct_orders").where(days.contains_date_ids(F.col("date_key"))).withColumn(
+            "order_date", F.date_add(F.lit(CALENDAR_START), F.col("date_key") - 1))
+        daily = marts.daily_revenue(stored, days.frame(self.spark))
         # One row per calendar day: small enough to rewrite whole.
         self.replace("mart_daily_revenue", upsert(self.read("mart_daily_revenue"), daily, ["report_date"]))
         measures = ["units_sold", "revenue", "profit", "profit_margin"]
-        fresh_p = self._keep("products", marts.product_performance(linked))
+        # Keys stand for products until the orders of each are summed up.
+        text = F.lit(None).cast("string")
+        sums = marts.product_performance(stored.withColumns({"product_id": F.col("product_key"), "product_name": text, "category": text}))
+        products = self._shared_if_few(self.read("dim_products").select(
+            F.col("product_key").cast("string").alias("key"), "product_id", F.col("name").alias("product_name"), "category"))
+        sums = sums.withColumnRenamed("product_id", "key").drop("product_name", "category").join(products, "key")
+        fresh_p = self._keep("products", schemas.conform(sums, schemas.MART_PRODUCT_PERFORMANCE))
         stored_p = self.read("mart_product_performance").where(days.contains(F.col("report_date")))
         self._replace_tracked(
             "mart_product_performance",
             upsert(stored_p, fresh_p, ["report_date", "product_id"], update_columns=measures), fresh_p,
         )
+        # A version's key stands for its customer, and whether an order has an id is all
+        # that counts, so that neither text is dealt out.
+        versions = self.read("dim_customers").select("customer_key", "city", "age_group", F.col("valid_from").alias("customer_valid_from"))
+        linked = stored.join(versions, "customer_key").withColumns(
+            {"customer_id": F.col("customer_key"), "order_id": F.when(F.col("order_id").isNotNull(), 1)})
         fresh_s = self._keep("segments", marts.customer_segments(linked))
         stored_s = self.read("mart_customer_segments").where(days.contains(F.col("report_date")))
         self._replace_tracked(
