@@ -64,20 +64,31 @@ def _table_rows(wh: StoredWarehouse) -> dict[str, DataFrame]:
     return {name: wh.read(name) for name in WAREHOUSE_TABLES}
 
 
+def row_digests(rows: DataFrame) -> DataFrame:
+    """Two 64-bit hashes of every row, which tell NULL from any value and one column from another."""
+    values = [F.col(c) for c in rows.columns] + [F.col(c).isNull() for c in rows.columns]
+    return rows.select(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+
+
+def rows_changed(before: DataFrame, after: DataFrame) -> int:
+    """How many digests one side has more often than the other."""
+    both = before.withColumn("n", F.lit(-1)).union(after.withColumn("n", F.lit(1)))
+    return both.groupBy("a", "b").agg(F.abs(F.sum("n")).alias("n")).agg(F.sum("n")).first()[0] or 0
+
+
 def rerun_day_idempotent(spark: SparkSession, folder: str, day: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """Rerun a loaded day and count, per stored table, rows before, after and changed."""
     feeds = Feeds(spark, folder)
     wh = _warehouse(spark, "rerun")
     wh.run_range(feeds, CALENDAR_START, day)
     # Reliable checkpoints keep the state before the rerun in the shared folder.
-    before = {name: df.checkpoint(eager=True) for name, df in _table_rows(wh).items()}
+    before = {name: row_digests(df).checkpoint(eager=True) for name, df in _table_rows(wh).items()}
     wh.run(feeds, Days.span(day, day))
     after = _table_rows(wh)
     parts = []
     for name in WAREHOUSE_TABLES:
-        b, a = before[name], after[name]
-        changed = a.exceptAll(b).count() + b.exceptAll(a).count()
-        parts.append((name, b.count(), a.count(), changed))
+        b, a = before[name], row_digests(after[name])
+        parts.append((name, b.count(), a.count(), rows_changed(b, a)))
     return spark.createDataFrame(parts, "table_name string, rows_before bigint, rows_after bigint, changed_rows bigint")
 
 

@@ -6,6 +6,7 @@ from decimal import Decimal as Dec
 import pytest
 from pyspark.sql import functions as F
 
+from salesdock.plans import scenarios
 from salesdock.plans.warehouse import Days, StopRequested, StoredWarehouse
 from salesdock.sources.feeds import Feeds
 from tests.golden import D1, D2, D3, write_feeds
@@ -162,3 +163,12 @@ def test_stored_ids_take_half_the_space_of_their_text(spark, tmp_path_factory):
     wh.append("raw_customers", ids.select("customer_id", *[F.lit(None).alias(c) for c in wh.read("raw_customers").columns if c != "customer_id"]))
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(wh.path("raw_customers"))
     assert files.agg(F.sum("length")).first()[0] < 20_000 * 24
+
+
+def test_digests_count_changed_rows(spark):
+    def digests(*rows):
+        return scenarios.row_digests(spark.createDataFrame(rows, "x string, y string"))
+
+    before = digests(("a", None), ("b", "c"), ("b", "c"), (None, None))
+    assert scenarios.rows_changed(before, before) == 0
+    assert scenarios.rows_changed(before, digests((None, "a"), ("b", "c"), (None, None))) == 3
