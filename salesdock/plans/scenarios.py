@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesdock.functions.calendar import CALENDAR_END, CALENDAR_START
 from salesdock.plans import facts, ingest
-from salesdock.plans.warehouse import WAREHOUSE_TABLES, Days, StopRequested, StoredWarehouse
+from salesdock.plans.warehouse import CODEC, WAREHOUSE_TABLES, Days, StopRequested, StoredWarehouse
 from salesdock.session import new_work_dir
 from salesdock.sources.feeds import Feeds
 
@@ -207,11 +207,12 @@ def export_marts(wh: StoredWarehouse, days: Days, target: str) -> None:
 
     Dynamic partition overwrite replaces only the folders of dates present in
     the written rows; Spark stages the new files and moves each date folder
-    into place on commit, so readers never see a half-written folder.
+    into place on commit, so readers never see a half-written folder.  The marts are
+    stored by date already, so their rows are written as they are read.
     """
     for mart, table in EXPORTS.items():
         rows = wh.read(table).where(days.contains(F.col("report_date")))
-        rows.hint("rebalance", "report_date").write.mode("overwrite").option(
+        rows.write.mode("overwrite").option("compression", CODEC).option(
             "partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(f"{target}/{mart}")
 
 

@@ -172,3 +172,12 @@ def test_digests_count_changed_rows(spark):
     before = digests(("a", None), ("b", "c"), ("b", "c"), (None, None))
     assert scenarios.rows_changed(before, before) == 0
     assert scenarios.rows_changed(before, digests((None, "a"), ("b", "c"), (None, None))) == 3
+
+
+def test_exports_hold_one_compact_file_a_day(spark, daily, tmp_path):
+    scenarios.export_marts(daily, Days.span(D1, D2), str(tmp_path))
+    for mart, table in scenarios.EXPORTS.items():
+        out, stored = spark.read.parquet(str(tmp_path / mart)), daily.read(table).where(F.col("report_date").between(D1, D2))
+        assert sorted(out.select(stored.columns).collect(), key=repr) == sorted(stored.collect(), key=repr)
+        files = [list(day.glob("*.parquet")) for day in (tmp_path / mart).glob("report_date=*")]
+        assert files and all(len(x) == 1 and x[0].name.endswith(".zstd.parquet") for x in files)
