@@ -34,7 +34,7 @@ from salesdock.operators.keyed import keys_absent, upsert
 from salesdock.operators.surrogate import assign_keys
 from salesdock.plans import dimensions, facts, ingest, marts, staging
 from salesdock.sources.feeds import Feeds
-from salesdock.sources.stored import read_stored
+from salesdock.sources.stored import CODEC, read_stored
 
 
 def _with(schema: T.StructType, *fields) -> T.StructType:
@@ -68,9 +68,6 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
 # What executors are sent whole has at most this many rows.
 SHARED_ROWS = 500_000
 
-# Most of what is stored are ids in hexadecimal digits, which this codec halves.
-CODEC = "zstd"
-
 DAY_COLUMNS = {"stg_customers": "created_date", "stg_products": "created_date", "stg_orders": "order_date", "dim_customers": "valid_from"}
 
 WAREHOUSE_TABLES = [n for n in TABLES if not n.startswith("_")]

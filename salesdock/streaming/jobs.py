@@ -14,6 +14,7 @@ from salesdock import jobs
 from salesdock.plans import ingest
 from salesdock.session import new_work_dir
 from salesdock.sources.feeds import Feeds
+from salesdock.sources.stored import CODEC
 from salesdock.streaming import customers, revenue
 from salesdock.streaming import orders as order_streams
 from salesdock.streaming import products as product_streams
@@ -34,7 +35,7 @@ def lay_out(spark: SparkSession, feed: DataFrame, order_column: str, label: str,
             part = part.where(order > low)
         if high is not None:
             part = part.where(order.isNull() | (order <= high)) if low is None else part.where(order <= high)
-        part.repartition(files_per_step).write.mode("append").parquet(path)
+        part.repartition(files_per_step).write.mode("append").option("compression", CODEC).parquet(path)
     return path
 
 

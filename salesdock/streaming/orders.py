@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesdock import schemas
+from salesdock.functions.columns import signed
 from salesdock.plans import ingest, staging
 from salesdock.plans.warehouse import _with
-from salesdock.streaming.sinks import BatchTable, EarliestPerKey
+from salesdock.streaming.sinks import EarliestPerKey, RunningTotals
 
 RAW_ORDERS_WITH_LOAD = _with(schemas.RAW_ORDERS, ("load_id", T.LongType()))
 JUDGED_ORDERS = schemas.struct(
@@ -17,7 +18,7 @@ JUDGED_ORDERS = schemas.struct(
     ("ingested_at", T.TimestampNTZType()), ("load_id", T.LongType()), ("quarantined", T.BooleanType()),
 )
 HOURLY = schemas.struct(
-    ("hour_start", T.TimestampNTZType()), ("orders", T.LongType()), ("completed_amount", T.DecimalType(20, 2)),
+    ("hour_start", T.TimestampNTZType()), ("orders", T.LongType()), ("amounts", T.LongType()), ("completed_amount", T.DecimalType(38, 2)),
 )
 
 
@@ -83,20 +84,21 @@ def validate_order_stream(
 
 def hourly_order_stream(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Orders and completed amount per event-time hour, each order counted at
-    its first delivery.  Each batch recounts the hours that any of its orders
-    fall in, whether new or known, so a repeated batch ends in the same counts."""
+    its first delivery.  Each batch adds what it changes to the counts that earlier
+    ones left for these hours, so a repeated batch ends in the same counts."""
     raw = raw_orders_table(spark, f"{table_path}/raw_orders")
-    hours = BatchTable(spark, f"{table_path}/hourly", HOURLY)
-    hour = F.date_trunc("hour", "created_at")
+    hours = RunningTotals(spark, f"{table_path}/hourly", HOURLY)
+    amount = F.when(F.col("status") == "completed", F.col("quantity") * F.col("unit_price"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         raw.write(ingest.raw_orders(batch, keep_load_id=True), epoch_id)
-        touched = batch.where(F.col("created_at").isNotNull()).select(hour.alias("hour_start")).distinct()
-        rows = raw.read().withColumn("hour_start", hour).join(touched, "hour_start", "left_semi")
-        hours.write(rows.groupBy("hour_start").agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum(F.when(F.col("status") == "completed", F.col("quantity") * F.col("unit_price"))).cast(T.DecimalType(20, 2)).alias("completed_amount"),
+        changes = raw.changes(epoch_id).where(F.col("created_at").isNotNull()).withColumn("amount", amount)
+        hours.add(changes.groupBy(F.date_trunc("hour", "created_at").alias("hour_start")).agg(
+            F.sum("sign").alias("orders"),
+            F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)).alias("amounts"),
+            F.sum(signed("amount")).alias("completed_amount"),
         ), epoch_id)
 
     _run(stream, handle, checkpoint)
-    return hours.latest("hour_start")
+    return hours.latest("hour_start").where(F.col("orders") > 0).select(
+        "hour_start", "orders", F.when(F.col("amounts") > 0, F.col("completed_amount")).cast(T.DecimalType(20, 2)).alias("completed_amount"))

@@ -1,5 +1,8 @@
 """Streams end in the results of the batch jobs, also after a stop."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +97,37 @@ def test_several_tasks_write_a_large_range_of_loads(spark, monkeypatch):
     assert sum(sum(n) for _, _, n in batches) == 800
     assert all(len(n) == 4 and max(n) <= 40 for _, _, n in batches)
     assert all(a[1] < b[0] for a, b in zip(batches, batches[1:], strict=False))
+
+
+def _redelivered(spark):
+    """Three loads with orders of one day.  The third brings order 1 as it was before the
+    first load, an hour earlier and cancelled, and repeats order 2 with a later status."""
+    at = lambda hour: dt.datetime(2024, 5, 1, hour)
+    row = lambda load, order, hour, status, ingested: dict(
+        load_id=load, order_id=order, customer_id="c", product_id="p", quantity=2, unit_price=Decimal("5.00"), status=status,
+        created_at=at(hour), ingested_at=at(ingested))
+    rows = [row(0, "1", 9, "completed", 12), row(0, "2", 9, "completed", 12), row(1, "3", 9, "pending", 13),
+            row(2, "1", 8, "cancelled", 11), row(2, " 2", 10, "pending", 14), row(2, "4", 10, "completed", 14)]
+    return spark.createDataFrame([tuple(r[c] for c in schemas.ORDER_FEED.names) for r in rows], schemas.ORDER_FEED)
+
+
+def _as_loads(spark, feed):
+    source = new_work_dir(spark, "loads")
+    for load in range(3):
+        feed.where(F.col("load_id") == load).coalesce(1).write.mode("append").parquet(source)
+    return orders.read_order_stream(spark, source, 1)
+
+
+def test_an_earlier_delivery_moves_its_order_to_another_hour(spark, monkeypatch):
+    counted, add = [], sinks.RunningTotals.add
+
+    def adding(table, changes, batch_id):
+        counted.append(sum(r.orders for r in changes.collect()))
+        add(table, changes, batch_id)
+
+    monkeypatch.setattr(sinks.RunningTotals, "add", adding)
+    work = new_work_dir(spark, "hours")
+    got = orders.hourly_order_stream(spark, _as_loads(spark, _redelivered(spark)), work, f"{work}/_checkpoint")
+    assert {r.hour_start.hour: (r.orders, r.completed_amount) for r in got.collect()} == {
+        8: (1, None), 9: (2, Decimal("10.00")), 10: (1, Decimal("10.00"))}
+    assert counted == [2, 1, 1]  # each order once, in the batch that brought it
