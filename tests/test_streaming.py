@@ -11,7 +11,7 @@ from salesdock.plans import ingest, staging
 from salesdock.session import new_work_dir
 from salesdock.sources.feeds import Feeds
 from salesdock.streaming import jobs as stream_jobs
-from salesdock.streaming import orders, sinks
+from salesdock.streaming import orders, revenue, sinks
 from tests.comparison import diff, rows_of_spark
 
 
@@ -131,3 +131,25 @@ def test_an_earlier_delivery_moves_its_order_to_another_hour(spark, monkeypatch)
     assert {r.hour_start.hour: (r.orders, r.completed_amount) for r in got.collect()} == {
         8: (1, None), 9: (2, Decimal("10.00")), 10: (1, Decimal("10.00"))}
     assert counted == [2, 1, 1]  # each order once, in the batch that brought it
+
+
+def test_a_batch_stages_only_the_orders_that_it_changes(spark, monkeypatch):
+    staged, flag = [], staging.flag_orders
+
+    def flagging(rows, *parents):
+        staged.append(rows.count())
+        return flag(rows, *parents)
+
+    monkeypatch.setattr(staging, "flag_orders", flagging)
+    folder, work = new_work_dir(spark, "feeds"), new_work_dir(spark, "revenue")
+    feed = _redelivered(spark)
+    early = dt.datetime(2024, 1, 1)
+    customer = {"customer_id": "c", "full_name": "Made Up", "email": "made.up@example.com", "age": 30, "city": "X", "load_id": 0}
+    product = {"product_id": "p", "name": "n", "category": "c", "cost_price": Decimal("1.00"), "sell_price": Decimal("5.00"), "load_id": 0}
+    for name, schema, row in (("customer_feed", schemas.CUSTOMER_FEED, customer), ("product_feed", schemas.PRODUCT_FEED, product)):
+        spark.createDataFrame([tuple(row.get(c, early) for c in schema.names)], schema).write.parquet(f"{folder}/{name}.parquet")
+    feed.write.parquet(f"{folder}/order_feed.parquet")
+    got = revenue.stream_daily_revenue(spark, _as_loads(spark, feed), Feeds(spark, folder), work, f"{work}/_checkpoint")
+    same(got, jobs.mart_daily_revenue(spark, folder).where("total_orders > 0"))
+    assert got.first().total_orders == 4
+    assert staged[:3] == [2, 1, 5]  # the third: order 4, and orders 1 and 2 taken back and added again
