@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesdock import schemas
+from salesdock.functions import pack_ids, unpack_ids
 from salesdock.functions.columns import signed
 from salesdock.plans import ingest, staging
 from salesdock.plans.warehouse import _with
+from salesdock.sources.stored import keep
 from salesdock.streaming.sinks import EarliestPerKey, RunningTotals
 
 RAW_ORDERS_WITH_LOAD = _with(schemas.RAW_ORDERS, ("load_id", T.LongType()))
@@ -65,14 +67,17 @@ def validate_order_stream(
     table_path: str, checkpoint: str,
 ) -> DataFrame:
     """Judge each order once, at its first delivery, against the raw customers
-    and products; ``quarantined`` marks the invalid ones."""
+    and products; ``quarantined`` marks the invalid ones.
+
+    The ids of customers and products are stored once in binary form, so that each
+    batch sends less of them from task to task."""
     table = EarliestPerKey(spark, table_path, JUDGED_ORDERS, "order_id")
-    customer_ids = raw_customers.select("customer_id")
-    product_ids = raw_products.select("product_id")
+    customer_ids = keep(pack_ids(raw_customers.select("customer_id")), "customer-ids")
+    product_ids = keep(pack_ids(raw_products.select("product_id")), "product-ids")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        firsts = ingest.raw_orders(batch, keep_load_id=True)
-        flagged = staging.flag_orders(firsts, customer_ids, product_ids)
+        firsts = ingest.raw_orders(batch, keep_load_id=True, packed=True)
+        flagged = unpack_ids(staging.flag_orders(firsts, customer_ids, product_ids))
         table.write(flagged.select(
             "order_id", "order_date", "invalid_reason", "ingested_at", "load_id",
             F.col("invalid_reason").isNotNull().alias("quarantined"),
